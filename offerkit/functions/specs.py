@@ -27,7 +27,7 @@ TITLE_GPU = rx(r"RTX\s?\d{3,4}|GTX\s?\d{3,4}|RX\s?\d{3,4}|Intel\s?UHD")
 
 def title_ram(name: Column) -> Column:
     """Digits before 'GB RAM', written back as '<digits>GB'; no range check."""
-    return F.concat(first_match(name, TITLE_RAM, 1), F.lit("GB"))
+    return F.concat(F.nullif(F.regexp_extract(name, TITLE_RAM, 1), F.lit("")), F.lit("GB"))
 
 
 def title_storage(name: Column) -> Column:
@@ -37,7 +37,7 @@ def title_storage(name: Column) -> Column:
 
 def title_screen(name: Column) -> Column:
     """Number before 'inch' or a straight quote, written back as '<n>"'."""
-    return F.concat(first_match(name, TITLE_SCREEN, 1), F.lit('"'))
+    return F.concat(F.nullif(F.regexp_extract(name, TITLE_SCREEN, 1), F.lit("")), F.lit('"'))
 
 
 def title_processor(name: Column) -> Column:
@@ -101,34 +101,75 @@ NAME_GPU_RULES = [
 ]
 
 
+def _groups(m: Column, pattern: str, groups: list[int]) -> list[Column]:
+    """Groups read again from the short whole match ``m`` (NULL when no match).
+
+    Equal to reading them in place, since these patterns have no anchors,
+    boundaries or lookaround.
+    """
+    return [F.nullif(F.regexp_extract(m, pattern, g), F.lit("")) for g in groups]
+
+
+def ram_from_match(m: Column, max_gb: int = 128) -> Column:
+    """'<n>GB' from a RAM phrase match, kept only when 1 <= n <= max_gb."""
+    n = ascii_digits(F.coalesce(*_groups(m, NAME_RAM, [1, 2, 3]))).try_cast("decimal(38,0)")
+    return F.when(n.between(1, max_gb), F.concat(n.cast("bigint").cast("string"), F.lit("GB")))
+
+
+def storage_from_match(m: Column) -> Column:
+    """'<size><UNIT> SSD' or '... HDD' from a storage phrase match."""
+    size, unit = _groups(m, NAME_STORAGE, [1, 2])
+    kind = F.when(m.rlike(r"(?i)HDD"), F.lit("HDD")).otherwise(F.lit("SSD"))
+    return F.concat(size, F.upper(unit), F.lit(" "), kind)
+
+
+def screen_from_match(m: Column, lo: float = 10.0, hi: float = 21.0) -> Column:
+    """Inches from a screen phrase match, kept only when lo <= x <= hi."""
+    x = ascii_digits(F.coalesce(*_groups(m, NAME_SCREEN, [1, 2]))).try_cast("double")
+    return in_range(x, lo, hi)
+
+
+# Backfill specs that read a regex match first: (pattern, value from match).
+MATCHED_SPECS = {
+    "ram": (NAME_RAM, ram_from_match),
+    "storage": (NAME_STORAGE, storage_from_match),
+    "screen_size": (NAME_SCREEN, screen_from_match),
+}
+
+
+def name_match(name: Column, spec: str) -> Column:
+    """The long-text search of a backfill spec, to be stored as its own column."""
+    return F.regexp_substr(name, F.lit(MATCHED_SPECS[spec][0]))
+
+
 def name_ram(name: Column, max_gb: int = 128) -> Column:
     """First RAM-like phrase as '<n>GB', kept only when 1 <= n <= max_gb."""
-    groups = [F.nullif(F.regexp_extract(name, NAME_RAM, i), F.lit("")) for i in (1, 2, 3)]
-    n = ascii_digits(F.coalesce(*groups)).try_cast("decimal(38,0)")
-    ok = name.rlike(NAME_RAM) & (n >= 1) & (n <= max_gb)
-    return F.when(ok, F.concat(n.cast("bigint").cast("string"), F.lit("GB")))
+    return ram_from_match(name_match(name, "ram"), max_gb)
 
 
 def name_storage(name: Column) -> Column:
     """First size + unit + label as '<size><UNIT> SSD' or '<size><UNIT> HDD'."""
-    whole = F.regexp_extract(name, NAME_STORAGE, 0)
-    kind = F.when(whole.rlike(r"(?i)HDD"), F.lit("HDD")).otherwise(F.lit("SSD"))
-    return F.when(
-        name.rlike(NAME_STORAGE),
-        F.concat(
-            F.regexp_extract(name, NAME_STORAGE, 1),
-            F.upper(F.regexp_extract(name, NAME_STORAGE, 2)),
-            F.lit(" "),
-            kind,
-        ),
-    )
+    return storage_from_match(name_match(name, "storage"))
 
 
 def name_screen(name: Column, lo: float = 10.0, hi: float = 21.0) -> Column:
     """First inch phrase as a number, kept only when lo <= x <= hi."""
-    groups = [F.nullif(F.regexp_extract(name, NAME_SCREEN, i), F.lit("")) for i in (1, 2)]
-    x = ascii_digits(F.coalesce(*groups)).try_cast("double")
-    return in_range(x, lo, hi)
+    return screen_from_match(name_match(name, "screen_size"), lo, hi)
+
+
+def with_name_spec(df, name: str, spec: str, out: str):
+    """Add backfill spec ``spec`` of column ``name`` as ``out``, searching the title once.
+
+    The search result is a column of its own; Spark keeps such a projection
+    apart when later expressions read it several times, so the long text is
+    scanned once per row.
+    """
+    extract = {"processor": name_processor, "gpu": name_gpu}
+    if spec in extract:
+        return df.withColumn(out, extract[spec](F.col(name)))
+    tmp = f"_match_{out}"
+    staged = df.withColumn(tmp, name_match(F.col(name), spec))
+    return staged.withColumn(out, MATCHED_SPECS[spec][1](F.col(tmp))).drop(tmp)
 
 
 def first_rule_match(name: Column, rules: list[str]) -> Column:

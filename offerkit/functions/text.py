@@ -44,9 +44,13 @@ def ascii_digits(c: Column) -> Column:
     return F.translate(c, _NON_ASCII_DIGITS, _ASCII_VALUES)
 
 
+# Every character Python's str.isspace() accepts, for trimming without a regex.
+WHITE_SPACE = "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
+
+
 def utrim(c: Column) -> Column:
     """Trim Unicode white space from both ends."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def squash_ws(c: Column) -> Column:

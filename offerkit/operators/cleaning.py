@@ -21,7 +21,7 @@ from offerkit.functions.numbers import (
     round_half_even_2,
     screen_value,
 )
-from offerkit.functions.specs import name_gpu, name_processor, name_ram, name_screen, name_storage
+from offerkit.functions.specs import with_name_spec
 from offerkit.functions.text import clean_ws, plain_decimal, plain_integer, squash_ws, title_case, utrim
 
 NOT_SPECIFIED = "Not Specified"
@@ -137,16 +137,13 @@ def backfill_specs(df: DataFrame, name: str = "name", flags: bool = False) -> Da
 
     With ``flags`` a boolean ``recovered_<spec>`` column marks each fill.
     """
-    extractors = {
-        "ram": name_ram, "storage": name_storage, "screen_size": name_screen,
-        "processor": name_processor, "gpu": name_gpu,
-    }
-    n = F.col(name)
-    fills = {c: F.coalesce(F.col(c), fn(n)) for c, fn in extractors.items()}
+    specs = ["ram", "storage", "screen_size", "processor", "gpu"]
+    for c in specs:
+        df = with_name_spec(df, name, c, f"_found_{c}")
     if flags:
-        marks = {f"recovered_{c}": F.col(c).isNull() & fills[c].isNotNull() for c in extractors}
-        df = df.withColumns(marks)
-    return df.withColumns(fills)
+        df = df.withColumns({f"recovered_{c}": F.col(c).isNull() & F.col(f"_found_{c}").isNotNull() for c in specs})
+    df = df.withColumns({c: F.coalesce(F.col(c), F.col(f"_found_{c}")) for c in specs})
+    return df.drop(*[f"_found_{c}" for c in specs])
 
 
 def standardise_processor(df: DataFrame, col: str = "processor", detail: str = "processor_detail") -> DataFrame:

@@ -88,8 +88,10 @@ def crawl_chains(runs: DataFrame, id_col: str = "crawl_id", parent: str = "resum
     cut = edges.join(cyc, edges["id"] == cyc["cycle_low"], "left").select(
         "id", F.when(F.col("cycle_low").isNotNull(), F.lit(None)).otherwise(F.col("p")).alias("p"))
     second = _jump(spark, start(cut), rounds)
-    return second.select(
+    out = second.select(
         F.col("id").alias(id_col), F.col("anc").alias("root_crawl_id"), F.col("dist").cast("int").alias("chain_pos"))
+    # one row per run, read by several later steps: store it once
+    return out.checkpoint(eager=True)
 
 
 def with_root(df: DataFrame, chains: DataFrame, id_col: str = "crawl_id") -> DataFrame:

@@ -100,16 +100,20 @@ def offers_per_configuration(
     """Offers, shops and price range per fully known configuration.
 
     The distinct-shop count uses a set per key, bounded by the number of
-    shops, so the aggregate stays partial before the shuffle.
+    shops, so the aggregate stays partial before the shuffle. Unknown keys
+    are dropped after the aggregate, on an aggregated flag, so the key
+    expressions are not copied into a filter below the projection.
     """
-    keyed = normalise_key(df, keys).where(F.col("all_known"))
-    return keyed.groupBy(*[f"key_{k}" for k in keys]).agg(
+    keyed = normalise_key(df, keys)
+    out = keyed.groupBy(*[f"key_{k}" for k in keys]).agg(
+        F.bool_and("all_known").alias("_known"),
         F.count(F.lit(1)).alias("offers"),
         F.size(F.collect_set(F.col(source))).cast("bigint").alias("sites"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
         F.min(F.struct(F.col(price), F.col(order), F.col(id_col).alias("id")))["id"].alias("cheapest_listing_id"),
     )
+    return out.where(F.col("_known")).drop("_known")
 
 
 def merge_cheapest(

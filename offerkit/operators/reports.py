@@ -78,12 +78,11 @@ def source_counts(raw: DataFrame, clean: DataFrame, source: str = "source") -> D
 def family_counts(standardised: DataFrame) -> DataFrame:
     """Rows per processor and GPU family label, with distinct labels per kind."""
     def per(kind: str, col: str) -> DataFrame:
-        return (
-            standardised.where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("family"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("kind", F.lit(kind))
-        )
+        # NULL labels are dropped after the aggregate, through the count, so the
+        # label expression is not copied into a filter below the projection
+        counted = standardised.groupBy(F.col(col).alias("family")).agg(F.count(F.lit(1)).alias("_n"))
+        rows = F.when(F.col("family").isNotNull(), F.col("_n"))
+        return counted.where(rows.isNotNull()).select("family", rows.alias("rows"), F.lit(kind).alias("kind"))
     both = per("processor", "processor").unionByName(per("gpu", "gpu"))
     families = F.count(F.lit(1)).over(Window.partitionBy("kind"))
     return both.select("kind", "family", "rows", families.alias("families"))

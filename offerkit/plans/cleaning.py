@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerkit.functions.families import gpu_family, processor_family
 from offerkit.functions.numbers import in_range, price_value, rating_value, review_count, screen_value
-from offerkit.functions.specs import name_gpu, name_processor, name_ram, name_screen, name_storage
+from offerkit.functions.specs import MATCHED_SPECS, name_gpu, name_match, name_processor
 from offerkit.functions.text import utrim
 from offerkit.operators.cleaning import (
     ACTION_CLEAR_RAM,
@@ -74,15 +74,19 @@ def cleaning_frame(raw: DataFrame) -> DataFrame:
         .otherwise(F.col("storage")),
     })
     n = F.col("name")
-    fills = {
-        "ram": F.coalesce(F.col("ram"), name_ram(n)),
-        "storage": F.coalesce(F.col("storage"), name_storage(n)),
-        "screen_size": F.coalesce(F.col("screen_size"), name_screen(n)),
-        "processor": F.coalesce(F.col("processor"), name_processor(n)),
-        "gpu": F.coalesce(F.col("gpu"), name_gpu(n)),
-    }
-    s = s.withColumns({f"recovered_{c}": F.col(c).isNull() & e.isNotNull() for c, e in fills.items()})
-    s = s.withColumns(fills)
+    # long-text searches run once, only where the spec is missing
+    s = s.withColumns({
+        f"_m_{c}": F.when(F.col(c).isNull(), name_match(n, c)) for c in MATCHED_SPECS
+    } | {
+        "_v_processor": F.when(F.col("processor").isNull(), name_processor(n)),
+        "_v_gpu": F.when(F.col("gpu").isNull(), name_gpu(n)),
+    })
+    found = {c: fn(F.col(f"_m_{c}")) for c, (_, fn) in MATCHED_SPECS.items()}
+    found |= {"processor": F.col("_v_processor"), "gpu": F.col("_v_gpu")}
+    s = s.withColumns({f"_f_{c}": e for c, e in found.items()})
+    s = s.withColumns({f"recovered_{c}": F.col(c).isNull() & F.col(f"_f_{c}").isNotNull() for c in found})
+    s = s.withColumns({c: F.coalesce(F.col(c), F.col(f"_f_{c}")) for c in found})
+    s = s.drop(*[f"_m_{c}" for c in MATCHED_SPECS], "_v_processor", "_v_gpu", *[f"_f_{c}" for c in found])
     s = s.withColumns({
         "processor_detail": F.col("processor"),
         "processor": processor_family(F.col("processor")),

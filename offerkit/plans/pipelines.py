@@ -77,9 +77,9 @@ def rejected_listings_of(raw: DataFrame) -> DataFrame:
         F.when(~F.col("kept_names"), F.lit("missing_name_or_price")).otherwise(F.lit("bad_price")).alias("reason"),
         F.lit(None).cast("bigint").alias("kept_listing_id"))
     staged = dedup.normalise_key(plan.fill_sentinels(s.where(F.col("reached"))))
-    known = staged.where(F.col("all_known"))
     keys = ["key_brand", "key_processor", "key_ram", "key_storage"]
-    per_id = known.groupBy(*keys, "listing_id").agg(F.count(F.lit(1)).alias("n"))
+    # unknown keys hold a NULL part and find no winner in the equi-join below
+    per_id = staged.groupBy(*keys, "listing_id").agg(F.count(F.lit(1)).alias("n"))
     winners = dedup.normalise_key(plan.dedup_stats(raw).where(F.col("pool") == "known")).select(
         *keys, F.col("listing_id").alias("kept_listing_id"))
     j = per_id.join(winners, keys)

@@ -76,10 +76,10 @@ def offers_per_configuration(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_configurations(spark: SparkSession, d: str) -> DataFrame:
-    rows = dedup.normalise_key(plan.dedup_input(_raw(spark, d))).where(F.col("all_known"))
-    key = F.concat_ws("\u0001", "key_brand", "key_processor", "key_ram", "key_storage")
+    rows = dedup.normalise_key(plan.dedup_input(_raw(spark, d)))
+    key = F.when(F.col("all_known"), F.concat_ws("\u0001", "key_brand", "key_processor", "key_ram", "key_storage"))
     return rows.agg(F.approx_count_distinct(key, 0.01).cast("double").alias("distinct_configurations"),
-                    F.count(F.lit(1)).alias("exact_rows"))
+                    F.count_if(F.col("all_known")).alias("exact_rows"))
 
 
 def upsert_cheapest_offers(spark: SparkSession, d: str) -> DataFrame:
@@ -270,11 +270,20 @@ title_storage = _spec(specs.title_storage, "storage")
 title_screen = _spec(specs.title_screen, "screen_size")
 title_processor = _spec(specs.title_processor, "processor")
 title_gpu = _spec(specs.title_gpu, "gpu")
-name_ram = _spec(specs.name_ram, "ram")
-name_storage = _spec(specs.name_storage, "storage")
-name_screen = _spec(specs.name_screen, "screen_size")
-name_processor = _spec(specs.name_processor, "processor")
-name_gpu = _spec(specs.name_gpu, "gpu")
+
+
+def _backfill_spec(spec: str):
+    def run(spark: SparkSession, d: str) -> DataFrame:
+        return specs.with_name_spec(_raw(spark, d).select("listing_id", "name"), "name", spec, spec).drop("name")
+    run.__doc__ = f"Backfill value of {spec} read from each listing name."
+    return run
+
+
+name_ram = _backfill_spec("ram")
+name_storage = _backfill_spec("storage")
+name_screen = _backfill_spec("screen_size")
+name_processor = _backfill_spec("processor")
+name_gpu = _backfill_spec("gpu")
 
 
 # ------------------------------------------------------------- crawls
