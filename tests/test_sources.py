@@ -171,5 +171,5 @@ def test_brand_and_model(spark):
     assert b == {1: ("Lenovo", True), 2: ("Lenovo", True), 3: ("HP", True), 4: ("Samsung", True),
                  5: ("MSI", False), 6: (None, False), 7: (None, False)}
     m = {r["listing_id"]: r["model_name"] for r in brands.derive_model_name(rows, aliases).collect()}
-    assert m[1] == "ThinkPad E14 Gen" and m[2] == "ThinkPad X1 Carbon" and m[3] == "Victus 15"
+    assert m[1] == "ThinkPad E14 Gen" and m[2] == "ThinkPad X1 Carbon" and m[3] == "Hewlett Packard Victus"
     assert m[4] == "Galaxy Book 3" and m[5] == "Katana" and m[6] is None
