@@ -184,6 +184,18 @@ def top_brands(clean: DataFrame, k: int = 6, brand: str = "brand") -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), brand, "listings")
 
 
+def top_brands_by_source(clean: DataFrame, k: int = 5, brand: str = "brand", source: str = "source") -> DataFrame:
+    """Per shop, the k brands with most clean listings (ties by name).
+
+    ``row_number() <= k`` per shop is split by Spark into a partial group
+    limit before the shuffle, so a dominant shop does not gather its rows.
+    """
+    counts = clean.where(F.col(brand).isNotNull() & F.col(source).isNotNull()).groupBy(source, brand).agg(
+        F.count(F.lit(1)).alias("listings"))
+    rank = F.row_number().over(Window.partitionBy(source).orderBy(F.desc("listings"), F.asc(brand)))
+    return counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(source, "rank", brand, "listings")
+
+
 def repair_log(staged: DataFrame, source: str = "source", action: str = "action") -> DataFrame:
     """Rows per (source, repair action)."""
     return staged.groupBy(source, action).agg(F.count(F.lit(1)).alias("rows"))

@@ -142,6 +142,11 @@ def top_brands(spark: SparkSession, d: str) -> DataFrame:
     return reports.top_brands(_clean(spark, d), 6)
 
 
+def top_brands_by_source(spark: SparkSession, d: str) -> DataFrame:
+    """The five brands with most clean listings in each shop."""
+    return reports.top_brands_by_source(_clean(spark, d), 5)
+
+
 def approx_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_price_quantiles(_clean(spark, d))
 
@@ -407,3 +412,88 @@ def stream_ingest_cards(spark: SparkSession, d: str) -> DataFrame:
     return streams.ingest_cards_stream(
         spark, f"{d.rstrip('/')}/card_rows.parquet", _runs(spark, d), scratch_path(spark, "stream-cards"))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the same tables (each registered as a view by its name),
+# stating what some jobs return; tests compare the jobs with them.
+
+_PRICE_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace(price, '[^\\p{Nd}.]', '', 'g'), '[0-9]*\\.?[0-9]*') "
+    "AND regexp_matches(regexp_replace(price, '[^\\p{Nd}.]', '', 'g'), '[0-9]') "
+    "THEN TRY_CAST(regexp_replace(price, '[^\\p{Nd}.]', '', 'g') AS DOUBLE) END"
+)
+_WS = "[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]"
+
+
+def _key_sql(col: str) -> str:
+    k = f"regexp_replace(lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')), '{_WS}+', ' ', 'g')"
+    return f"CASE WHEN {k} IN ('', 'nan', 'not specified', '__unknown__') THEN NULL ELSE {k} END"
+
+
+AUDIT_SHAPE_SQL = "SELECT count(*) AS rows, 16 AS columns FROM raw_listings"
+
+DROP_CRITICAL_NULLS_SQL = (
+    "SELECT listing_id, name, price, source FROM raw_listings WHERE name IS NOT NULL AND price IS NOT NULL"
+)
+
+CLEAN_PRICE_SQL = f"SELECT listing_id, p AS price FROM (SELECT listing_id, {_PRICE_SQL} AS p FROM raw_listings) WHERE p IS NOT NULL"
+
+ROUND_PRICE_SQL = (
+    f"SELECT listing_id, round_even(p * 100, 0) / 100 AS price FROM "
+    f"(SELECT listing_id, {_PRICE_SQL} AS p FROM raw_listings) WHERE p IS NOT NULL"
+)
+
+RATING_TOKEN_SQL = "SELECT card_id, split_part(rating, ' ', 1) AS rating FROM card_rows"
+
+COMPOSE_PRICE_SQL = (
+    "SELECT card_id, CASE WHEN source = 'Amazon' THEN "
+    "regexp_replace(price, '\\.$', '') || '.' || price_fraction ELSE price END AS price FROM card_rows"
+)
+
+DROP_KEYLESS_CARDS_SQL = (
+    "SELECT card_id, crawl_id, source, card_key FROM card_rows "
+    "WHERE NOT (source = 'Amazon' AND (card_key IS NULL OR card_key = ''))"
+)
+
+PAGE_PLAN_SQL = (
+    "SELECT r.crawl_id, p.page_no::INTEGER AS page_no, CASE WHEN p.page_no = 1 THEN r.base_url "
+    "ELSE r.base_url || replace(s.page_suffix, '{n}', CAST(p.page_no AS VARCHAR)) END AS url "
+    "FROM crawl_runs r JOIN shop_sites s ON r.source = s.source, "
+    "LATERAL (SELECT unnest(range(r.first_page, COALESCE(NULLIF(r.max_pages, 0), 9999) + 1)) AS page_no) p"
+)
+
+NORMALISE_KEY_SQL = (
+    f"SELECT listing_id, {_key_sql('brand')} AS key_brand, {_key_sql('processor')} AS key_processor, "
+    f"{_key_sql('ram')} AS key_ram, {_key_sql('storage')} AS key_storage, "
+    f"({_key_sql('brand')}) IS NOT NULL AND ({_key_sql('processor')}) IS NOT NULL AND "
+    f"({_key_sql('ram')}) IS NOT NULL AND ({_key_sql('storage')}) IS NOT NULL AS all_known FROM raw_listings"
+)
+
+DEDUP_CHEAPEST_SQL = f"""
+WITH priced AS (
+  SELECT listing_id, source, brand, processor, ram, storage, {_PRICE_SQL} AS price,
+         {_key_sql('brand')} AS kb, {_key_sql('processor')} AS kp, {_key_sql('ram')} AS kr, {_key_sql('storage')} AS ks
+  FROM raw_listings
+), kept AS (SELECT * FROM priced WHERE price IS NOT NULL)
+SELECT listing_id, source, brand, processor, ram, storage, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY kb, kp, kr, ks ORDER BY price, listing_id) AS rn
+  FROM kept WHERE kb IS NOT NULL AND kp IS NOT NULL AND kr IS NOT NULL AND ks IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT listing_id, source, brand, processor, ram, storage, price FROM kept
+WHERE kb IS NULL OR kp IS NULL OR kr IS NULL OR ks IS NULL
+"""
+
+AUDIT_MISSING_SQL = """
+WITH c AS (SELECT count(*) AS n, {cols} FROM raw_listings),
+u AS (UNPIVOT c ON COLUMNS(* EXCLUDE (n)) INTO NAME column_name VALUE missing)
+SELECT column_name, missing::BIGINT AS missing,
+       round_even(missing::DECIMAL(20,0) * 100 / n, 1)::DOUBLE AS pct FROM u WHERE missing > 0
+""".replace("{cols}", ", ".join(f"count(*) - count({c}) AS {c}" for c in (
+    "listing_id", "name", "price", "rating", "reviews_count", "screen_size", "processor", "ram", "storage", "gpu",
+    "url", "image", "source", "brand", "model_name", "scraped_at")))
+
+SOURCE_COUNTS_RAW_SQL = (
+    "SELECT source, count(*) AS rows FROM raw_listings WHERE source IS NOT NULL GROUP BY source"
+)
