@@ -41,28 +41,48 @@ def _alias_key(c: Column) -> Column:
     return F.regexp_replace(F.lower(utrim(c)), r"(?U)\s+", " ")
 
 
-def alias_match(name: Column, pairs: list[tuple[str, str]]) -> tuple[Column, Column, Column]:
-    """(alias text as written, brand, text after the alias) for the leftmost alias."""
+_SEP = "\u0001"
+
+
+def alias_pattern(pairs: list[tuple[str, str]]) -> str:
+    """Whole-text pattern: group 1 the leftmost alias (longest first), group 2 the rest."""
     ordered = sorted({a.strip().lower() for a, _ in pairs}, key=lambda a: (-len(a), a))
     alt = "|".join(_alias_regex(a) for a in ordered)
-    pattern = rf"(?isU)^.*?{_EDGE_L}({alt}){_EDGE_R}(.*)$"
-    lookup = F.create_map(*[x for a, b in sorted({(a.strip().lower(), b) for a, b in pairs}) for x in (F.lit(" ".join(a.split())), F.lit(b))])
-    hit = name.rlike(pattern)
-    found = F.when(hit, F.regexp_extract(name, pattern, 1))
-    rest = F.when(hit, F.regexp_extract(name, pattern, 2))
-    return found, F.element_at(lookup, _alias_key(found)), rest
+    return rf"(?isU)^.*?{_EDGE_L}({alt}){_EDGE_R}(.*)$"
+
+
+def alias_lookup(pairs: list[tuple[str, str]]) -> Column:
+    return F.create_map(*[x for a, b in sorted({(" ".join(a.lower().split()), b) for a, b in pairs}) for x in (F.lit(a), F.lit(b))])
+
+
+def with_alias_match(df: DataFrame, name: str, pairs: list[tuple[str, str]], prefix: str = "_alias") -> DataFrame:
+    """Add ``<prefix>_text`` (alias as written), ``<prefix>_brand`` and ``<prefix>_rest``.
+
+    The title is scanned once: the match is rewritten as alias, marker, rest
+    in its own column, then split.
+    """
+    pattern = alias_pattern(pairs)
+    # the pattern spans the whole text, so a title without an alias comes back unchanged
+    rewritten = F.regexp_replace(F.col(name), pattern, "$1" + _SEP + "$2")
+    staged = df.withColumn(f"{prefix}_m", F.when(rewritten.contains(_SEP), rewritten))
+    parts = F.split(F.col(f"{prefix}_m"), _SEP, 2)
+    staged = staged.withColumns({f"{prefix}_text": parts.getItem(0), f"{prefix}_rest": parts.getItem(1)})
+    staged = staged.withColumn(f"{prefix}_brand", F.element_at(alias_lookup(pairs), _alias_key(F.col(f"{prefix}_text"))))
+    return staged.drop(f"{prefix}_m")
 
 
 def derive_brand(df: DataFrame, aliases: DataFrame, name: str = "name", brand: str = "brand") -> DataFrame:
     """Keep a non-blank stored brand, else the brand of the leftmost alias in the title."""
     pairs = load_aliases(aliases)
-    _, found_brand, _ = alias_match(F.col(name), pairs)
     stored = F.col(brand) if brand in df.columns else F.lit(None).cast("string")
     keep = stored.isNotNull() & (utrim(stored) != "")
-    return df.withColumns({
+    m = with_alias_match(df, name, pairs)
+    found_brand = F.col("_alias_brand")
+    out = m.withColumns({
         "derived": ~keep & found_brand.isNotNull(),
         brand: F.when(keep, stored).otherwise(found_brand),
     })
+    return out.drop("_alias_text", "_alias_rest", "_alias_brand")
 
 
 def _model_from(start: Column) -> Column:
@@ -90,17 +110,20 @@ def derive_model_name(
     """
     pairs = load_aliases(aliases)
     n = F.col(name)
-    found, found_brand, rest = alias_match(n, pairs)
+    df = with_alias_match(df, name, pairs)
+    found, found_brand, rest = F.col("_alias_text"), F.col("_alias_brand"), F.col("_alias_rest")
     stored_brand = F.col(brand) if brand in df.columns else F.lit(None).cast("string")
     has_brand = stored_brand.isNotNull() & (utrim(stored_brand) != "")
     words = F.split(utrim(stored_brand), r"(?U)\s+")
     brand_rx = F.array_join(F.transform(words, lambda w: F.concat(F.lit(r"\Q"), w, F.lit(r"\E"))), r"\s+")
     own = F.concat(F.lit(rf"(?isU)^.*?{_EDGE_L}(?:"), brand_rx, F.lit(rf"){_EDGE_R}(.*)$"))
-    own_rest = F.when(F.regexp(n, own), F.call_function("regexp_extract", n, own, F.lit(1)))
+    own_rest = F.when(has_brand & F.regexp(n, own), F.call_function("regexp_extract", n, own, F.lit(1)))
     from_alias = F.when(
         _alias_key(found) == F.lower(found_brand), rest
     ).otherwise(F.concat(found, rest))
     start = F.when(has_brand, own_rest).otherwise(from_alias)
     stored_model = F.col(model) if model in df.columns else F.lit(None).cast("string")
     keep = stored_model.isNotNull() & (utrim(stored_model) != "")
-    return df.withColumn(model, F.when(keep, stored_model).otherwise(_model_from(start)))
+    df = df.withColumn("_model_start", F.when(~keep, start))
+    out = df.withColumn(model, F.when(keep, stored_model).otherwise(_model_from(F.col("_model_start"))))
+    return out.drop("_alias_text", "_alias_rest", "_alias_brand", "_model_start")

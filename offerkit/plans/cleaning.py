@@ -30,7 +30,7 @@ from offerkit.operators.cleaning import (
     normalise_storage_expr,
     ram_storage_action,
 )
-from offerkit.operators.dedup import DEDUP_KEYS, dedup_cheapest
+from offerkit.operators.dedup import DEDUP_KEYS, dedup_cheapest, normalise_key
 
 RAW_TEXT_COLUMNS = [
     "name", "price", "rating", "reviews_count", "screen_size", "processor", "ram",
@@ -147,10 +147,13 @@ def stage_metrics(raw: DataFrame) -> DataFrame:
     """Per-stage counters: drops, valid screens, repairs, recoveries, duplicates.
 
     Each stage counts the rows reaching it. Duplicates removed are the rows
-    that shared a known key with the kept winner.
+    reaching deduplication minus those it keeps: one per distinct known key
+    plus every unknown-key row. All counters come from one pass; the distinct
+    key count is aggregated partially before its shuffle.
     """
-    s = cleaning_frame(raw)
+    s = normalise_key(fill_sentinels(cleaning_frame(raw)))
     r = F.col("reached")
+    known_key = F.when(r & F.col("all_known"), F.struct("key_brand", "key_processor", "key_ram", "key_storage"))
     counts = s.agg(
         F.count_if(~F.col("kept_names")).alias("dropped_missing"),
         F.count_if(F.col("kept_names") & F.col("price").isNull()).alias("dropped_price"),
@@ -159,13 +162,8 @@ def stage_metrics(raw: DataFrame) -> DataFrame:
         F.count_if(r & F.col("action").isin(ACTION_CLEAR_RAM, ACTION_CLEAR_STORAGE)).alias("clears"),
         *[F.count_if(r & F.col(f"recovered_{c}")).alias(f"recovered_{c}")
           for c in ("ram", "storage", "screen_size", "processor", "gpu")],
-        F.count_if(r).alias("reached_dedup"),
-    )
-    kept = clean_listings(raw).agg(F.count(F.lit(1)).alias("kept"))
-    # duplicates removed = rows reaching dedup - rows kept, combined without a join
-    balance = (
-        counts.select(F.col("reached_dedup").alias("n"))
-        .unionByName(kept.select((-F.col("kept")).alias("n")))
-        .agg(F.sum("n").alias("duplicates_removed"))
-    )
-    return _metric_rows(counts, STAGE_METRIC_NAMES).unionByName(_metric_rows(balance, ["duplicates_removed"]))
+        F.count_if(r & F.col("all_known")).alias("_known_rows"),
+        F.count_distinct(known_key).alias("_known_keys"),
+    ).withColumn("duplicates_removed", F.col("_known_rows") - F.col("_known_keys"))
+    return _metric_rows(counts, [*STAGE_METRIC_NAMES, "duplicates_removed"])
+

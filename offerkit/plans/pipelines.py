@@ -66,10 +66,11 @@ def run_cleaning_files(files: DataFrame, out_dir: str) -> DataFrame:
 def rejected_listings_of(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaner removes, with its reason.
 
-    Duplicates carry the listing kept for their key. Rows are counted per
-    (key, listing) first, so copies travel as one row with a count, and the
-    join to the winners is on the configuration key (skewed keys are split by
-    adaptive skew-join handling).
+    Duplicates carry the listing kept for their key. Rows are first counted
+    per (key, listing) - copies travel as one row with a count - and the
+    winners are aggregated from that same table, so the cleaner runs once.
+    The join to the winners is on the configuration key; adaptive execution
+    splits a skewed key across tasks.
     """
     s = plan.cleaning_frame(raw)
     dropped = s.where(~F.col("reached")).select(
@@ -78,10 +79,10 @@ def rejected_listings_of(raw: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("kept_listing_id"))
     staged = dedup.normalise_key(plan.fill_sentinels(s.where(F.col("reached"))))
     keys = ["key_brand", "key_processor", "key_ram", "key_storage"]
-    # unknown keys hold a NULL part and find no winner in the equi-join below
-    per_id = staged.groupBy(*keys, "listing_id").agg(F.count(F.lit(1)).alias("n"))
-    winners = dedup.normalise_key(plan.dedup_stats(raw).where(F.col("pool") == "known")).select(
-        *keys, F.col("listing_id").alias("kept_listing_id"))
+    # unknown keys hold a NULL part: they form no winner and find none in the equi-join
+    per_id = staged.groupBy(*keys, "listing_id").agg(F.count(F.lit(1)).alias("n"), F.min("price").alias("price"))
+    winners = per_id.groupBy(*keys).agg(
+        F.min(F.struct("price", "listing_id"))["listing_id"].alias("kept_listing_id"))
     j = per_id.join(winners, keys)
     losers = F.when(F.col("listing_id") == F.col("kept_listing_id"), F.col("n") - 1).otherwise(F.col("n"))
     dups = j.where(losers > 0).select(

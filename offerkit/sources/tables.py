@@ -13,6 +13,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir``; filters and projections push into the scan.
+
+    A table stored as fewer splits than the cluster has cores (a small file
+    with a single row group) is spread round-robin over the cores, since the
+    row stages are regex-heavy. Large tables already scan as many splits and
+    are left alone, so no extra shuffle appears at scale.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame with fewer partitions than the default parallelism."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
