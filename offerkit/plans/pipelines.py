@@ -78,12 +78,15 @@ def rejected_listings_of(raw: DataFrame) -> DataFrame:
         F.when(~F.col("kept_names"), F.lit("missing_name_or_price")).otherwise(F.lit("bad_price")).alias("reason"),
         F.lit(None).cast("bigint").alias("kept_listing_id"))
     staged = dedup.normalise_key(plan.fill_sentinels(s.where(F.col("reached"))))
-    keys = ["key_brand", "key_processor", "key_ram", "key_storage"]
-    # unknown keys hold a NULL part: they form no winner and find none in the equi-join
-    per_id = staged.groupBy(*keys, "listing_id").agg(F.count(F.lit(1)).alias("n"), F.min("price").alias("price"))
-    winners = per_id.groupBy(*keys).agg(
-        F.min(F.struct("price", "listing_id"))["listing_id"].alias("kept_listing_id"))
-    j = per_id.join(winners, keys)
+    key = F.struct("key_brand", "key_processor", "key_ram", "key_storage").alias("key")
+    # The join key is a struct (never NULL) and unknown keys leave through an
+    # aggregated flag: no NULL filter is inferred on the derived keys and
+    # pushed below the aggregate, which would repeat the title rules.
+    per_id = staged.groupBy(key, "listing_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("price").alias("price"), F.bool_and("all_known").alias("known"))
+    per_id = per_id.where(F.col("known"))
+    winners = per_id.groupBy("key").agg(F.min(F.struct("price", "listing_id"))["listing_id"].alias("kept_listing_id"))
+    j = per_id.join(winners, "key")
     losers = F.when(F.col("listing_id") == F.col("kept_listing_id"), F.col("n") - 1).otherwise(F.col("n"))
     dups = j.where(losers > 0).select(
         "listing_id", "kept_listing_id", F.explode(F.array_repeat(F.lit(1), losers.cast("int"))).alias("_x")
