@@ -35,12 +35,18 @@ KEEP_KEYLESS = ("Noon", "Jumia")
 
 # ------------------------------------------------------------- crawl chains
 
-def _jump(spark: SparkSession, nodes: DataFrame, rounds: int) -> DataFrame:
-    """Pointer doubling over (id, anc, dist, low): after k rounds ``anc`` is
-    2**k steps ahead (roots point to themselves at distance 0) and ``low`` is
-    the smallest id met in those steps."""
-    cur = nodes
-    for i in range(rounds):
+def _jump(nodes: DataFrame, edges: DataFrame, rounds: int) -> tuple[DataFrame, bool]:
+    """Pointer doubling over (id, anc, dist, low).
+
+    After k rounds ``anc`` is 2**k steps ahead (a root points to itself at
+    distance 0) and ``low`` is the smallest id met on the way. Rounds stop as
+    soon as every walk has reached a root; each round is checkpointed, so
+    lineage stays one join deep. Returns the table and whether every walk
+    ended at a root.
+    """
+    parents = edges.select(F.col("id").alias("e_id"), F.col("p").alias("e_p"))
+    cur = nodes.checkpoint(eager=True)
+    for _ in range(rounds):
         nxt = cur.select(
             F.col("id").alias("n_id"), F.col("anc").alias("n_anc"), F.col("dist").alias("n_dist"), F.col("low").alias("n_low")
         )
@@ -49,10 +55,11 @@ def _jump(spark: SparkSession, nodes: DataFrame, rounds: int) -> DataFrame:
             F.coalesce("n_anc", "anc").alias("anc"),
             (F.col("dist") + F.coalesce("n_dist", F.lit(0))).alias("dist"),
             F.least("low", F.coalesce("n_low", "low")).alias("low"),
-        )
-        if i % 4 == 3:
-            cur = cur.checkpoint(eager=True)
-    return cur
+        ).checkpoint(eager=True)
+        open_walks = cur.join(parents, cur["anc"] == parents["e_id"]).where(F.col("e_p").isNotNull())
+        if open_walks.isEmpty():
+            return cur, True
+    return cur, False
 
 
 def crawl_chains(runs: DataFrame, id_col: str = "crawl_id", parent: str = "resume_of") -> DataFrame:
@@ -61,13 +68,13 @@ def crawl_chains(runs: DataFrame, id_col: str = "crawl_id", parent: str = "resum
     The walk follows ``resume_of`` until a run without one (or naming a run
     that is not in the table). When the walk revisits a run, the root is the
     smallest id on that cycle. Chains of any length take O(log n) rounds of
-    joins; lineage is cut by checkpoints in the shared checkpoint folder.
+    joins, stopping early once all walks end; lineage is cut by checkpoints
+    in the shared checkpoint folder.
     """
-    spark = runs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(runs.sparkSession)
     base = runs.select(F.col(id_col).alias("id"), F.col(parent).alias("p")).dropDuplicates(["id"])
     ids = base.select(F.col("id").alias("pid"))
-    edges = base.join(ids, base["p"] == ids["pid"], "left").select("id", F.col("pid").alias("p"))
+    edges = base.join(ids, base["p"] == ids["pid"], "left").select("id", F.col("pid").alias("p")).checkpoint(eager=True)
     n = max(edges.count(), 1)
     rounds = max(1, math.ceil(math.log2(n)) + 1)
 
@@ -79,19 +86,19 @@ def crawl_chains(runs: DataFrame, id_col: str = "crawl_id", parent: str = "resum
             F.col("id").alias("low"),
         )
 
-    first = _jump(spark, start(edges), rounds)
-    # Runs whose walk never reaches a root end on a cycle: after enough rounds
-    # ``anc`` lies on it and ``low`` of that node is the cycle's smallest id.
-    on_cycle = first.select(F.col("id").alias("c_id"), F.col("low").alias("cycle_low"))
-    ends = first.join(edges.select(F.col("id").alias("e_id"), F.col("p").alias("e_p")), F.col("anc") == F.col("e_id"))
-    cyc = ends.where(F.col("e_p").isNotNull()).join(on_cycle, F.col("anc") == F.col("c_id")).select("cycle_low").distinct()
-    cut = edges.join(cyc, edges["id"] == cyc["cycle_low"], "left").select(
-        "id", F.when(F.col("cycle_low").isNotNull(), F.lit(None)).otherwise(F.col("p")).alias("p"))
-    second = _jump(spark, start(cut), rounds)
-    out = second.select(
+    walked, ended = _jump(start(edges), edges, rounds)
+    if not ended:
+        # Walks that never reach a root end on a cycle: after enough rounds
+        # ``anc`` lies on it and ``low`` of that node is the cycle's smallest
+        # id. Cutting the edge out of that run turns it into the root.
+        on_cycle = walked.select(F.col("id").alias("c_id"), F.col("low").alias("cycle_low"))
+        ends = walked.join(edges.select(F.col("id").alias("e_id"), F.col("p").alias("e_p")), F.col("anc") == F.col("e_id"))
+        cyc = ends.where(F.col("e_p").isNotNull()).join(on_cycle, F.col("anc") == F.col("c_id")).select("cycle_low").distinct()
+        cut = edges.join(cyc, edges["id"] == cyc["cycle_low"], "left").select(
+            "id", F.when(F.col("cycle_low").isNotNull(), F.lit(None)).otherwise(F.col("p")).alias("p"))
+        walked, _ = _jump(start(cut), cut, rounds)
+    return walked.select(
         F.col("id").alias(id_col), F.col("anc").alias("root_crawl_id"), F.col("dist").cast("int").alias("chain_pos"))
-    # one row per run, read by several later steps: store it once
-    return out.checkpoint(eager=True)
 
 
 def with_root(df: DataFrame, chains: DataFrame, id_col: str = "crawl_id") -> DataFrame:
