@@ -16,6 +16,33 @@ def write_clean_csv(clean: DataFrame, path: str) -> None:
     csv_files.write_single_csv(clean, cleaning.FINAL_COLUMNS, path)
 
 
+def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    Later steps read the stored rows instead of recomputing them, and the
+    stored table survives lost executors.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def clean_and_report(raw: DataFrame, out_dir: str) -> DataFrame:
+    """The cleaner run with its reports: audit, per-stage counts, table, summary.
+
+    Writes under ``out_dir``: ``audit`` (raw table before cleaning),
+    ``stage_metrics`` (rows dropped and values repaired per stage),
+    ``clean_listings`` and ``summary``; returns the stored clean table.
+    """
+    reports.audit_raw_listings(raw).write.parquet(f"{out_dir}/audit")
+    plan.stage_metrics(raw).write.parquet(f"{out_dir}/stage_metrics")
+    clean = store(plan.clean_listings(raw), f"{out_dir}/clean_listings")
+    reports.cleaning_summary(raw, clean).write.parquet(f"{out_dir}/summary")
+    return clean
+
+
 def ingest_and_clean_tables(
     pages: DataFrame, runs: DataFrame, sites: DataFrame, aliases: DataFrame, out_dir: str
 ) -> DataFrame:

@@ -20,7 +20,9 @@ from offerkit.operators.ordering import with_global_position
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
 from offerkit.plans.pipelines import (
+    clean_and_report,
     ingest_and_clean_tables,
+    store,
     rejected_listings_of,
     run_cleaning_files,
     upsert_by_day,
@@ -89,7 +91,8 @@ def upsert_cheapest_offers(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------ clean table
 
 def clean_listings(spark: SparkSession, d: str) -> DataFrame:
-    return _clean(spark, d)
+    """The clean table, written with its audit, stage counts and summary."""
+    return clean_and_report(_raw(spark, d), scratch_path(spark, "clean-listings"))
 
 
 def stage_metrics(spark: SparkSession, d: str) -> DataFrame:
@@ -111,7 +114,8 @@ def ram_storage_repair_log(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rejected_listings(spark: SparkSession, d: str) -> DataFrame:
-    return rejected_listings_of(_raw(spark, d))
+    """Quarantine table of removed raw rows, written and read back."""
+    return store(rejected_listings_of(_raw(spark, d)), scratch_path(spark, "quarantine"))
 
 
 def fill_rates(spark: SparkSession, d: str) -> DataFrame:
@@ -340,14 +344,17 @@ def tag_source(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listings_from_cards(spark: SparkSession, d: str) -> DataFrame:
-    out = ingest.listings_from_cards(_cards(spark, d), _runs(spark, d))
-    return out.select("card_id", *crawl.RAW_COLUMNS)
+    """Raw listings from captured cards, written as one table per shop."""
+    out = ingest.listings_from_cards(_cards(spark, d), _runs(spark, d)).select("card_id", *crawl.RAW_COLUMNS)
+    return store(out, scratch_path(spark, "listings-by-shop"), partition_by=("source",)).select(
+        "card_id", *crawl.RAW_COLUMNS)
 
 
 def union_sources(spark: SparkSession, d: str) -> DataFrame:
     listings = ingest.listings_from_cards(_cards(spark, d), _runs(spark, d))
     out = ingest.union_sources(listings, read_table(spark, d, "shop_sites"))
-    return out.select("card_id", "merge_pos", "site_order", *crawl.RAW_COLUMNS)
+    out = out.select("card_id", "merge_pos", "site_order", *crawl.RAW_COLUMNS)
+    return store(out, scratch_path(spark, "merged-raw"))
 
 
 def preview_listings(spark: SparkSession, d: str) -> DataFrame:
@@ -371,7 +378,9 @@ extract_cards_jumia = _extract("Jumia")
 
 
 def ingest_listings(spark: SparkSession, d: str) -> DataFrame:
-    return ingest.ingest_listings(read_table(spark, d, "shop_pages"), _runs(spark, d))
+    """Merged raw listing table from stored pages, written and read back."""
+    out = ingest.ingest_listings(read_table(spark, d, "shop_pages"), _runs(spark, d))
+    return store(out, scratch_path(spark, "raw-from-pages"))
 
 
 def crawl_stop_pages(spark: SparkSession, d: str) -> DataFrame:
