@@ -76,14 +76,19 @@ def source_counts(raw: DataFrame, clean: DataFrame, source: str = "source") -> D
 
 
 def family_counts(standardised: DataFrame) -> DataFrame:
-    """Rows per processor and GPU family label, with distinct labels per kind."""
-    def per(kind: str, col: str) -> DataFrame:
-        # NULL labels are dropped after the aggregate, through the count, so the
-        # label expression is not copied into a filter below the projection
-        counted = standardised.groupBy(F.col(col).alias("family")).agg(F.count(F.lit(1)).alias("_n"))
-        rows = F.when(F.col("family").isNotNull(), F.col("_n"))
-        return counted.where(rows.isNotNull()).select("family", rows.alias("rows"), F.lit(kind).alias("kind"))
-    both = per("processor", "processor").unionByName(per("gpu", "gpu"))
+    """Rows per processor and GPU family label, with distinct labels per kind.
+
+    One pass: each row contributes its two labels to a single aggregate.
+    NULL labels leave after the aggregate (through the count) so the label
+    expressions are not copied into a filter below the projection.
+    """
+    pairs = F.explode(F.array(
+        F.struct(F.lit("processor").alias("kind"), F.col("processor").alias("family")),
+        F.struct(F.lit("gpu").alias("kind"), F.col("gpu").alias("family")),
+    )).alias("p")
+    counted = standardised.select(pairs).groupBy("p.kind", "p.family").agg(F.count(F.lit(1)).alias("_n"))
+    rows = F.when(F.col("family").isNotNull(), F.col("_n"))
+    both = counted.where(rows.isNotNull()).select("kind", "family", rows.alias("rows"))
     families = F.count(F.lit(1)).over(Window.partitionBy("kind"))
     return both.select("kind", "family", "rows", families.alias("families"))
 
