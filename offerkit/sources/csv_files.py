@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.session import ship_python_code
+from offerkit.sources.tables import spread_small
 
 from offerkit.session import scratch_path
 
@@ -72,8 +73,8 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def read_listings_csv(files: DataFrame, parallelism: int | None = None) -> DataFrame:
     """One row per data record of every stored CSV body, all fields as text."""
-    n = parallelism or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    f = files.select("file_id", "body").repartition(n, "file_id")
+    f = files.select("file_id", "body")
+    f = f.repartition(parallelism, "file_id") if parallelism else spread_small(f)
     ship_python_code()
     return f.mapInArrow(_read_batches, CSV_ROW_SCHEMA)
 
