@@ -135,11 +135,12 @@ def upsert_by_day(raw: DataFrame, table_dir: str) -> DataFrame:
     priced.write.partitionBy("day").parquet(f"{table_dir}/batches")
     batches = spark.read.parquet(f"{table_dir}/batches")
     days = sorted(r["day"] for r in batches.select("day").distinct().collect())
-    stored = spark.createDataFrame([], priced.drop("day").schema)
+    schema = priced.drop("day").schema
+    stored = spark.createDataFrame([], schema)
     for i, day in enumerate(days):
-        batch = batches.where(F.col("day") == F.lit(day)).drop("day")
+        batch = spark.read.schema(schema).parquet(f"{table_dir}/batches/day={day.isoformat()}")
         merged = dedup.merge_cheapest(stored, batch)
         path = f"{table_dir}/versions/v{i:05d}"
         merged.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
     return stored
