@@ -22,7 +22,7 @@ from offerkit.functions.numbers import (
     screen_value,
 )
 from offerkit.functions.specs import with_name_spec
-from offerkit.functions.text import clean_ws, plain_decimal, plain_integer, squash_ws, title_case, utrim
+from offerkit.functions.text import plain_decimal, plain_integer, squash_ws, title_case, utrim
 
 NOT_SPECIFIED = "Not Specified"
 
@@ -192,6 +192,3 @@ def finalise_schema(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     present = [c for c in FINAL_COLUMNS if c in df.columns]
     return df.select(*[F.col(k) for k in keep], *[_final_value(df, c) for c in present])
 
-
-def clean_ws_col(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, clean_ws(F.col(col)))

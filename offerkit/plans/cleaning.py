@@ -32,12 +32,6 @@ from offerkit.operators.cleaning import (
 )
 from offerkit.operators.dedup import DEDUP_KEYS, dedup_cheapest, normalise_key
 
-RAW_TEXT_COLUMNS = [
-    "name", "price", "rating", "reviews_count", "screen_size", "processor", "ram",
-    "storage", "gpu", "url", "image", "source", "brand", "model_name",
-]
-
-
 def with_raw_columns(raw: DataFrame) -> DataFrame:
     """Add missing optional text columns (brand, model_name) as NULL."""
     missing = {c: F.lit(None).cast("string") for c in ("brand", "model_name") if c not in raw.columns}
@@ -114,12 +108,12 @@ def clean_listings(
     repeated copies of one raw row.
     """
     carry = sorted({order, copy_id, *keep})
-    staged = dedup_input(raw).select(*carry, *[c for c in _STAGE_OUTPUT if c not in carry])
+    staged = dedup_input(raw).select(*carry, *[c for c in STAGE_OUTPUT if c not in carry])
     kept = dedup_cheapest(staged, keys=DEDUP_KEYS, price="price", order=order, copy_id=copy_id)
     return finalise_schema(kept, keep=keep)
 
 
-_STAGE_OUTPUT = [
+STAGE_OUTPUT = [
     "name", "brand", "model_name", "source", "price", "rating", "reviews_count", "screen_size",
     "processor", "processor_detail", "ram", "storage", "gpu", "gpu_detail", "url", "image",
 ]
@@ -128,7 +122,7 @@ _STAGE_OUTPUT = [
 def dedup_stats(raw: DataFrame, order: str = "listing_id", copy_id: str = "listing_id") -> DataFrame:
     """Deduplication result with ``pool`` and ``group_rows`` per kept row."""
     carry = sorted({order, copy_id})
-    staged = dedup_input(raw).select(*carry, *[c for c in _STAGE_OUTPUT if c not in carry])
+    staged = dedup_input(raw).select(*carry, *[c for c in STAGE_OUTPUT if c not in carry])
     return dedup_cheapest(staged, keys=DEDUP_KEYS, order=order, copy_id=copy_id, with_stats=True)
 
 

@@ -16,7 +16,6 @@ from offerkit.operators.crawl import (
     chain_walk_bounds,
     crawl_chains,
     first_seen,
-    keyed,
     page_stats,
     stop_pages,
     tag_source,
@@ -26,9 +25,6 @@ from offerkit.operators.crawl import (
 from offerkit.operators.ordering import with_global_position
 from offerkit.sources.html_cards import extract_cards
 
-CARD_ORDER = ("page_no", "card_pos", "card_id")
-
-
 def listings_from_cards(cards: DataFrame, runs: DataFrame, chains: DataFrame | None = None) -> DataFrame:
     """Raw listings (card_id, crawl root, page, position, twelve columns) from captured cards."""
     chains = chains if chains is not None else crawl_chains(runs)
@@ -144,5 +140,5 @@ def crawl_stop_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 __all__ = [
     "listings_from_cards", "union_sources", "preview_listings", "page_yield", "dedup_first_seen",
-    "truncate_stalled_pages", "ingest_listings", "crawl_stop_pages", "page_cards", "keyed",
+    "truncate_stalled_pages", "ingest_listings", "crawl_stop_pages", "page_cards",
 ]

@@ -122,7 +122,7 @@ def clean_listings_stream(spark: SparkSession, source: str, state_dir: str) -> D
     """Clean listings kept current: per known key the cheapest row so far, unknown-key rows appended."""
     schema = _schema_of(spark, source)
     sample = spark.read.schema(schema).parquet(source).limit(0)
-    staged_cols = ["listing_id", *plan._STAGE_OUTPUT]
+    staged_cols = ["listing_id", *plan.STAGE_OUTPUT]
     empty = spark.createDataFrame([], plan.dedup_input(sample).select(*staged_cols).schema)
     table = VersionedTable(spark, f"{state_dir}/table", empty)
 
