@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offerkit.functions.numbers import pct_1
 from offerkit.operators.cleaning import NOT_SPECIFIED
+from offerkit.operators.dedup import norm_key
 from offerkit.operators.ordering import exact_median
 
 FILL_RATE_COLUMNS = ["price", "screen_size", "processor", "ram", "storage", "gpu", "rating", "reviews_count"]
@@ -201,6 +202,30 @@ def top_brands_by_source(clean: DataFrame, k: int = 5, brand: str = "brand", sou
     return counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(source, "rank", brand, "listings")
 
 
+def price_history(staged: DataFrame, scraped: str = "scraped_at") -> DataFrame:
+    """Lowest price and offers per fully known configuration and UTC day.
+
+    ``staged`` holds cleaned rows with ``key_*`` columns and ``all_known``;
+    unknown keys leave through an aggregated flag so the key expressions are
+    not repeated in a pushed-down filter.
+    """
+    keys = ["key_brand", "key_processor", "key_ram", "key_storage"]
+    out = staged.groupBy(*keys, F.to_date(scraped).alias("day")).agg(
+        F.bool_and("all_known").alias("_known"),
+        F.min("price").alias("min_price"),
+        F.count(F.lit(1)).alias("offers"),
+    )
+    return out.where(F.col("_known")).drop("_known")
+
+
+def shared_titles(raw: DataFrame, name: str = "name", source: str = "source") -> DataFrame:
+    """Titles (trimmed, lower-cased, single-spaced) offered by more than one shop."""
+    t = raw.select(norm_key(F.col(name)).alias("title"), F.col(source))
+    out = t.groupBy("title").agg(
+        F.size(F.collect_set(source)).cast("bigint").alias("shops"), F.count(F.lit(1)).alias("listings"))
+    return out.where((F.col("shops") > 1) & F.col("title").isNotNull())
+
+
 def repair_log(staged: DataFrame, source: str = "source", action: str = "action") -> DataFrame:
     """Rows per (source, repair action)."""
     return staged.groupBy(source, action).agg(F.count(F.lit(1)).alias("rows"))

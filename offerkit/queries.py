@@ -151,6 +151,17 @@ def top_brands_by_source(spark: SparkSession, d: str) -> DataFrame:
     return reports.top_brands_by_source(_clean(spark, d), 5)
 
 
+def price_history(spark: SparkSession, d: str) -> DataFrame:
+    """Lowest price per fully known configuration per UTC day of scraping."""
+    staged = dedup.normalise_key(plan.dedup_input(_raw(spark, d)))
+    return reports.price_history(staged)
+
+
+def shared_titles(spark: SparkSession, d: str) -> DataFrame:
+    """Listing titles that more than one shop offers, with shop and listing counts."""
+    return reports.shared_titles(_raw(spark, d))
+
+
 def approx_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_price_quantiles(_clean(spark, d))
 

@@ -73,3 +73,24 @@ def test_audits(spark, tables):
     assert audit["rows"] == (len(rows), None) and audit["columns"] == (16, None)
     for s, n in Counter(r["source"] for r in rows if r["source"] is not None).items():
         assert audit[f"source:{s}"] == (n, brute.pct1(n, len(rows)))
+
+
+def test_price_history_and_shared_titles(spark, tables):
+    from offerkit import queries
+
+    raw = read_table(spark, tables, "raw_listings")
+    rows = [r.asDict() for r in raw.collect()]
+    got = {(r["title"]): (r["shops"], r["listings"]) for r in queries.shared_titles(spark, tables).collect()}
+    shops, count = {}, Counter()
+    for r in rows:
+        t = brute.norm_key(r["name"])
+        if t is None:
+            continue
+        shops.setdefault(t, set()).add(r["source"])
+        count[t] += 1
+    want = {t: (len(s), count[t]) for t, s in shops.items() if len(s) > 1}
+    assert got == want
+    hist = queries.price_history(spark, tables).collect()
+    assert all(h["min_price"] is not None and h["offers"] > 0 for h in hist)
+    offers = queries.offers_per_configuration(spark, tables).collect()
+    assert sum(h["offers"] for h in hist) == sum(o["offers"] for o in offers)
