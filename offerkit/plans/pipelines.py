@@ -17,12 +17,13 @@ def write_clean_csv(clean: DataFrame, path: str) -> None:
 
 
 def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back.
+    """Write ``df`` as Parquet at a new ``path`` and read it back.
 
     Later steps read the stored rows instead of recomputing them, and the
-    stored table survives lost executors.
+    stored table survives lost executors. An existing path is an error, never
+    replaced.
     """
-    w = df.write.mode("overwrite")
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -141,6 +142,6 @@ def upsert_by_day(raw: DataFrame, table_dir: str) -> DataFrame:
         batch = spark.read.schema(schema).parquet(f"{table_dir}/batches/day={day.isoformat()}")
         merged = dedup.merge_cheapest(stored, batch)
         path = f"{table_dir}/versions/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         stored = spark.read.schema(schema).parquet(path)
     return stored

@@ -16,6 +16,7 @@ restarts where it left off.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,45 +51,56 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number under ``root``, or None."""
+def _complete_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Per number, the path of a complete attempt folder under ``root``.
+
+    Layout: ``<root>/<prefix><n>/attempt=<id>``; an attempt is complete when
+    its ``_SUCCESS`` marker exists. Attempts of one number hold equal rows
+    (each is computed from the same inputs), so any complete one will do.
+    """
     fs, p = _fs(spark, root)
+    found: dict[int, str] = {}
     if not fs.exists(p):
-        return None
-    done = []
+        return found
+    jpath = spark._jvm.org.apache.hadoop.fs.Path
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    return max(done) if done else None
+        if not name.startswith(prefix):
+            continue
+        n = int(name[len(prefix):])
+        for att in fs.listStatus(st.getPath()):
+            if fs.exists(jpath(att.getPath(), "_SUCCESS")):
+                found[n] = f"{root}/{name}/{att.getPath().getName()}"
+                break
+    return found
+
+
+def _latest_version(spark: SparkSession, root: str) -> str | None:
+    done = _complete_attempts(spark, root, "v=")
+    return done[max(done)] if done else None
 
 
 class VersionedTable:
-    """A table whose every committed epoch is one immutable Parquet version."""
+    """A table whose every committed epoch is one immutable Parquet version.
+
+    A replayed epoch writes a new attempt folder next to any earlier one
+    instead of replacing it, so nothing is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str, empty: DataFrame):
         self.spark, self.root, self.empty = spark, root.rstrip("/"), empty
 
     def before(self, epoch: int) -> DataFrame:
         """The newest version older than ``epoch`` (the state an epoch builds on)."""
-        fs, p = _fs(self.spark, self.root)
-        versions = []
-        if fs.exists(p):
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if name.startswith("v=") and int(name[2:]) < epoch:
-                    if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                        versions.append(int(name[2:]))
-        if not versions:
-            return self.empty
-        return self.spark.read.parquet(f"{self.root}/v={max(versions)}")
+        done = {n: p for n, p in _complete_attempts(self.spark, self.root, "v=").items() if n < epoch}
+        return self.spark.read.parquet(done[max(done)]) if done else self.empty
 
     def commit(self, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={epoch}")
+        df.write.parquet(f"{self.root}/v={epoch}/attempt={uuid.uuid4().hex}")
 
     def latest(self) -> DataFrame:
-        v = _latest_version(self.spark, self.root)
-        return self.empty if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+        path = _latest_version(self.spark, self.root)
+        return self.spark.read.parquet(path) if path else self.empty
 
 
 def _run_stream(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -144,14 +156,14 @@ def daily_source_counts_stream(spark: SparkSession, source: str, state_dir: str)
     out = f"{state_dir}/counts"
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/v={epoch}")
+        batch.write.parquet(f"{out}/v={epoch}/attempt={uuid.uuid4().hex}")
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    v = _latest_version(spark, out)
+    path = _latest_version(spark, out)
     empty = spark.createDataFrame([], "day date, source string, listings bigint")
-    return empty if v is None else spark.read.parquet(f"{out}/v={v}")
+    return spark.read.parquet(path) if path else empty
 
 
 def ingest_cards_stream(spark: SparkSession, source: str, runs: DataFrame, state_dir: str) -> DataFrame:
@@ -170,8 +182,9 @@ def ingest_cards_stream(spark: SparkSession, source: str, runs: DataFrame, state
     cards_root = f"{state_dir}/cards"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{cards_root}/epoch={epoch}")
-        all_cards = spark.read.schema(schema).parquet(*_epoch_paths(spark, cards_root, epoch))
+        batch.write.parquet(f"{cards_root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+        stored = _complete_attempts(spark, cards_root, "epoch=")
+        all_cards = spark.read.schema(schema).parquet(*[p for n, p in sorted(stored.items()) if n <= epoch])
         touched = crawl.with_root(batch.select("crawl_id"), chains).distinct()
         rooted = crawl.with_root(all_cards, chains).join(touched, "crawl_id", "left_semi")
         fresh = ingest.listings_from_cards(rooted, runs, chains).select(*out_cols)
@@ -181,13 +194,3 @@ def ingest_cards_stream(spark: SparkSession, source: str, runs: DataFrame, state
     stream = _file_stream(spark, source, schema)
     _run_stream(stream, apply, f"{state_dir}/checkpoint")
     return listings.latest().drop("crawl_id")
-
-
-def _epoch_paths(spark: SparkSession, root: str, upto: int) -> list[str]:
-    fs, p = _fs(spark, root)
-    paths = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and int(name[6:]) <= upto:
-            paths.append(f"{root}/{name}")
-    return sorted(paths)
