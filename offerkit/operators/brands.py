@@ -1,7 +1,7 @@
 """Brand and model names read from titles, using a brand alias lookup.
 
 The alias lookup (a word or phrase and the brand it stands for) is a small,
-fixed reference table. It is compiled into one regular expression whose
+fixed lookup table. It is compiled into one regular expression whose
 alternatives are ordered longest first, so at the leftmost position where any
 alias occurs as a whole word the longest alias wins. The lookup's size is
 checked before it is compiled; larger lookups are refused rather than
@@ -33,7 +33,7 @@ def load_aliases(aliases: DataFrame) -> list[tuple[str, str]]:
     """The (alias, brand) pairs of a bounded lookup table."""
     n = aliases.count()
     if n > MAX_ALIASES:
-        raise ValueError(f"alias lookup has {n} rows, more than {MAX_ALIASES}; it must stay a small reference table")
+        raise ValueError(f"alias lookup has {n} rows, more than {MAX_ALIASES}; it must stay a small lookup table")
     return [(r["alias"], r["brand"]) for r in aliases.select("alias", "brand").collect()]
 
 

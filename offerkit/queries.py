@@ -434,7 +434,7 @@ def stream_ingest_cards(spark: SparkSession, d: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL statements
 # DuckDB SQL over the same tables (each registered as a view by its name),
 # stating what some jobs return; tests compare the jobs with them.
 

@@ -1,4 +1,4 @@
-"""Jobs against the reference SQL that states what they return, run in DuckDB."""
+"""Jobs against SQL that states what they return, run in DuckDB."""
 
 from __future__ import annotations
 
