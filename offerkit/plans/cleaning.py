@@ -99,6 +99,17 @@ def dedup_input(raw: DataFrame) -> DataFrame:
     return fill_sentinels(cleaning_frame(raw).where(F.col("reached")))
 
 
+def clean_from_frame(
+    frame: DataFrame, order: str = "listing_id", copy_id: str = "listing_id", keep: tuple[str, ...] = ("listing_id",),
+) -> DataFrame:
+    """The clean table from a ``cleaning_frame`` (computed here or stored earlier)."""
+    carry = sorted({order, copy_id, *keep})
+    staged = fill_sentinels(frame.where(F.col("reached")))
+    staged = staged.select(*carry, *[c for c in STAGE_OUTPUT if c not in carry])
+    kept = dedup_cheapest(staged, keys=DEDUP_KEYS, price="price", order=order, copy_id=copy_id)
+    return finalise_schema(kept, keep=keep)
+
+
 def clean_listings(
     raw: DataFrame, order: str = "listing_id", copy_id: str = "listing_id", keep: tuple[str, ...] = ("listing_id",),
 ) -> DataFrame:
@@ -107,10 +118,7 @@ def clean_listings(
     ``order`` breaks equal prices (lowest wins); ``copy_id`` identifies
     repeated copies of one raw row.
     """
-    carry = sorted({order, copy_id, *keep})
-    staged = dedup_input(raw).select(*carry, *[c for c in STAGE_OUTPUT if c not in carry])
-    kept = dedup_cheapest(staged, keys=DEDUP_KEYS, price="price", order=order, copy_id=copy_id)
-    return finalise_schema(kept, keep=keep)
+    return clean_from_frame(cleaning_frame(raw), order, copy_id, keep)
 
 
 STAGE_OUTPUT = [
@@ -138,6 +146,11 @@ def _metric_rows(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def stage_metrics(raw: DataFrame) -> DataFrame:
+    """Per-stage counters of the cleaner over ``raw``."""
+    return stage_metrics_from_frame(cleaning_frame(raw))
+
+
+def stage_metrics_from_frame(frame: DataFrame) -> DataFrame:
     """Per-stage counters: drops, valid screens, repairs, recoveries, duplicates.
 
     Each stage counts the rows reaching it. Duplicates removed are the rows
@@ -145,7 +158,7 @@ def stage_metrics(raw: DataFrame) -> DataFrame:
     plus every unknown-key row. All counters come from one pass; the distinct
     key count is aggregated partially before its shuffle.
     """
-    s = normalise_key(fill_sentinels(cleaning_frame(raw)))
+    s = normalise_key(fill_sentinels(frame))
     r = F.col("reached")
     known_key = F.when(r & F.col("all_known"), F.struct("key_brand", "key_processor", "key_ram", "key_storage"))
     counts = s.agg(

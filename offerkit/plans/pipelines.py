@@ -34,12 +34,15 @@ def clean_and_report(raw: DataFrame, out_dir: str) -> DataFrame:
     """The cleaner run with its reports: audit, per-stage counts, table, summary.
 
     Writes under ``out_dir``: ``audit`` (raw table before cleaning),
+    ``staged`` (every raw row after the row stages, with stage flags),
     ``stage_metrics`` (rows dropped and values repaired per stage),
-    ``clean_listings`` and ``summary``; returns the stored clean table.
+    ``clean_listings`` and ``summary``; returns the stored clean table. The
+    row stages run once: counters and the table both read the stored stage.
     """
     reports.audit_raw_listings(raw).write.parquet(f"{out_dir}/audit")
-    plan.stage_metrics(raw).write.parquet(f"{out_dir}/stage_metrics")
-    clean = store(plan.clean_listings(raw), f"{out_dir}/clean_listings")
+    frame = store(plan.cleaning_frame(raw), f"{out_dir}/staged")
+    plan.stage_metrics_from_frame(frame).write.parquet(f"{out_dir}/stage_metrics")
+    clean = store(plan.clean_from_frame(frame), f"{out_dir}/clean_listings")
     reports.cleaning_summary(raw, clean).write.parquet(f"{out_dir}/summary")
     return clean
 
