@@ -175,16 +175,21 @@ def write_listings_csv(spark: SparkSession, d: str) -> DataFrame:
 
 # -------------------------------------------------------------- raw audits
 
+def _raw_as_stored(spark: SparkSession, d: str) -> DataFrame:
+    """The raw table without spreading: audits only count, no regex work."""
+    return read_table(spark, d, "raw_listings", spread=False)
+
+
 def audit_shape(spark: SparkSession, d: str) -> DataFrame:
-    return reports.audit_shape(_raw(spark, d))
+    return reports.audit_shape(_raw_as_stored(spark, d))
 
 
 def audit_missing(spark: SparkSession, d: str) -> DataFrame:
-    return reports.audit_missing(_raw(spark, d))
+    return reports.audit_missing(_raw_as_stored(spark, d))
 
 
 def audit_raw_listings(spark: SparkSession, d: str) -> DataFrame:
-    return reports.audit_raw_listings(_raw(spark, d))
+    return reports.audit_raw_listings(_raw_as_stored(spark, d))
 
 
 def approx_distinct_titles(spark: SparkSession, d: str) -> DataFrame:

@@ -82,3 +82,27 @@ def test_plan_has_one_exchange_and_no_python(spark, small):
     text = plan.clean_listings(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_hot_configuration(spark):
+    # made-up rows: one configuration holds a third of the table, plus unknown-key copies
+    n = 30000
+    hot = spark.range(n // 3).selectExpr(
+        "id as listing_id", "'Lenovo' as brand", "'Intel Core i5' as processor", "'8GB' as ram", "'512GB SSD' as storage",
+        "'Noon' as source", "cast(1000 + (id * 7919) % 5000 as double) as price")
+    rest = spark.range(n // 3, n).selectExpr(
+        "id as listing_id", "concat('B', cast(id % 97 as string)) as brand", "'Intel Core i7' as processor",
+        "case when id % 5 = 0 then null else '16GB' end as ram", "'1TB SSD' as storage", "'Jumia' as source",
+        "cast(2000 + id % 300 as double) as price")
+    df = hot.unionByName(rest)
+    df = df.unionByName(df.where("ram is null").limit(50))
+    kept = dedup_cheapest(df.repartition(16))
+    plan_text = kept._jdf.queryExecution().executedPlan().toString()
+    rows = kept.collect()
+    hot_rows = [r for r in rows if r["brand"] == "Lenovo"]
+    assert len(hot_rows) == 1 and hot_rows[0]["price"] == 1000.0 and hot_rows[0]["listing_id"] == 0
+    unknown = [r for r in rows if r["ram"] is None]
+    assert len(unknown) == df.where("ram is null").count()
+    # partial aggregation runs before the single hash exchange
+    assert plan_text.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" in plan_text or "HashAggregate" in plan_text
