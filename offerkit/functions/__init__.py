@@ -1,0 +1 @@
+"""Column expressions: text, numbers, title specs and family rules."""

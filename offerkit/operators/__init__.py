@@ -1,0 +1 @@
+"""Table steps: cleaning stages, deduplication, crawl bookkeeping, brands, reports."""

@@ -1,0 +1 @@
+"""Reading listing tables, stored result pages and CSV exports; writing CSV."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over listing and card streams."""
