@@ -48,6 +48,7 @@ def test_dedup_cheapest_laws(spark, tables):
 
 
 def test_dedup_fixture(spark):
+    # made-up listings: case and spacing variants, unknown keys and a repeated row
     rows = [
         (1, "HP", "Intel Core i5", "8GB", "512GB SSD", "Jumia", 30000.0),
         (2, "hp", "Intel Core i5", "8gb", "512gb ssd", "Jumia", 28000.0),

@@ -97,6 +97,7 @@ def test_price_cases(spark):
 
 
 def test_screen_and_titles(spark):
+    # made-up product titles for the test
     titles = [
         'Lenovo LOQ, Intel Core i7-13620H, 16GB RAM, 512GB SSD, RTX 4060, 15.6"',
         "HP 15 AMD Ryzen 5 7520U 8GB DDR5 1TB PCIe SSD, AMD Radeon Graphics",
@@ -120,6 +121,7 @@ def test_screen_and_titles(spark):
 
 
 def test_repair_cases(spark):
+    # made-up (ram, storage) values and the repair each should get
     cases = [
         ("16GB", "512GB SSD", "16GB", "512GB SSD", "none"), ("8GB", "32GB SSD", "8GB", "32GB SSD", "none"),
         ("512GB", None, None, "512GB", "swap"), ("512GB", "16GB", "16GB", "512GB", "swap"),
