@@ -522,3 +522,45 @@ SELECT column_name, missing::BIGINT AS missing,
 SOURCE_COUNTS_RAW_SQL = (
     "SELECT source, count(*) AS rows FROM raw_listings WHERE source IS NOT NULL GROUP BY source"
 )
+
+# Walks resume_of to the root run. The step bound stops the recursion on
+# a cycle; cycles resolve differently in the job (smallest id on the cycle).
+CRAWL_CHAINS_SQL = """
+WITH RECURSIVE walk(crawl_id, cur, steps) AS (
+  SELECT crawl_id, crawl_id, 0 FROM crawl_runs
+  UNION ALL
+  SELECT w.crawl_id, r.resume_of, w.steps + 1
+  FROM walk w JOIN crawl_runs r ON r.crawl_id = w.cur
+  WHERE r.resume_of IN (SELECT crawl_id FROM crawl_runs) AND w.steps < (SELECT count(*) FROM crawl_runs)
+)
+SELECT crawl_id, arg_max(cur, steps) AS root_crawl_id, max(steps)::INTEGER AS chain_pos
+FROM walk GROUP BY crawl_id
+"""
+
+_ROOTED_CARDS_SQL = f"""
+WITH chains AS ({CRAWL_CHAINS_SQL}),
+cards AS (
+  SELECT c.*, coalesce(ch.root_crawl_id, c.crawl_id) AS root
+  FROM card_rows c LEFT JOIN chains ch ON c.crawl_id = ch.crawl_id
+)"""
+
+PAGE_YIELD_SQL = _ROOTED_CARDS_SQL + """
+, firsts AS (
+  SELECT root, card_key, min(page_no) AS page_no FROM cards
+  WHERE card_key IS NOT NULL AND card_key <> '' GROUP BY root, card_key
+)
+SELECT p.root AS crawl_id, p.page_no, p.cards, coalesce(n.new_keys, 0) AS new_keys
+FROM (SELECT root, page_no, count(*) AS cards FROM cards GROUP BY root, page_no) p
+LEFT JOIN (SELECT root, page_no, count(*) AS new_keys FROM firsts GROUP BY root, page_no) n
+  ON p.root = n.root AND p.page_no = n.page_no
+"""
+
+DEDUP_FIRST_SEEN_SQL = _ROOTED_CARDS_SQL + """
+SELECT card_id, root AS crawl_id, page_no, card_pos, card_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY root, card_key ORDER BY page_no, card_pos, card_id) AS rn
+  FROM cards WHERE card_key IS NOT NULL AND card_key <> ''
+) WHERE rn = 1
+UNION ALL
+SELECT card_id, root, page_no, card_pos, card_key FROM cards
+WHERE (card_key IS NULL OR card_key = '') AND source IN ('Noon', 'Jumia')
+"""

@@ -23,6 +23,9 @@ CASES = {
     "page_plan": (q.page_plan, q.PAGE_PLAN_SQL),
     "normalise_key": (q.normalise_key, q.NORMALISE_KEY_SQL),
     "dedup_cheapest": (q.dedup_cheapest, q.DEDUP_CHEAPEST_SQL),
+    "crawl_chains": (q.crawl_chains, q.CRAWL_CHAINS_SQL),
+    "page_yield": (q.page_yield, q.PAGE_YIELD_SQL),
+    "dedup_first_seen": (q.dedup_first_seen, q.DEDUP_FIRST_SEEN_SQL),
 }
 
 
