@@ -166,31 +166,61 @@ def daily_source_counts_stream(spark: SparkSession, source: str, state_dir: str)
     return spark.read.parquet(path) if path else empty
 
 
+CARD_BUCKETS = 64
+
+
 def ingest_cards_stream(spark: SparkSession, source: str, runs: DataFrame, state_dir: str) -> DataFrame:
     """Raw listings from a stream of captured cards, per crawl as cards arrive.
 
-    Each epoch appends its cards to the stored cards and recomputes listings
-    for the crawls it touched; other crawls keep their rows. The result
-    equals the batch job over all cards received.
+    Each epoch stores its cards, partitioned by a hash bucket of the crawl's
+    root run, and recomputes listings only for the crawls it touched,
+    reading only those crawls' buckets; other crawls keep their rows. The
+    result equals the batch job over all cards received.
     """
     schema = _schema_of(spark, source)
-    chains = crawl.crawl_chains(runs).checkpoint(eager=True)
+    chains = crawl.crawl_chains(runs)
     sample = spark.read.schema(schema).parquet(source).limit(0)
     out_cols = ["card_id", "crawl_id", *crawl.RAW_COLUMNS]
     empty_out = spark.createDataFrame([], ingest.listings_from_cards(sample, runs, chains).select(*out_cols).schema)
     listings = VersionedTable(spark, f"{state_dir}/listings", empty_out)
     cards_root = f"{state_dir}/cards"
+    bucket = F.pmod(F.xxhash64("_root"), F.lit(CARD_BUCKETS)).cast("int")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.parquet(f"{cards_root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
-        stored = _complete_attempts(spark, cards_root, "epoch=")
-        all_cards = spark.read.schema(schema).parquet(*[p for n, p in sorted(stored.items()) if n <= epoch])
+        roots = chains.select(F.col("crawl_id").alias("_cid"), F.col("root_crawl_id").alias("_root"))
+        tagged = batch.join(roots, batch["crawl_id"] == roots["_cid"], "left").withColumn(
+            "_root", F.coalesce("_root", "crawl_id"))
+        tagged = tagged.withColumn("bucket", bucket).drop("_cid", "_root")
+        tagged.write.partitionBy("bucket").parquet(f"{cards_root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
         touched = crawl.with_root(batch.select("crawl_id"), chains).distinct()
-        rooted = crawl.with_root(all_cards, chains).join(touched, "crawl_id", "left_semi")
-        fresh = ingest.listings_from_cards(rooted, runs, chains).select(*out_cols)
+        # bounded by the bucket count
+        hit = [r["b"] for r in touched.select(F.pmod(F.xxhash64("crawl_id"), F.lit(CARD_BUCKETS)).cast("int").alias("b"))
+               .distinct().collect()]
+        stored = _complete_attempts(spark, cards_root, "epoch=")
+        paths = [p for n, p in sorted(stored.items()) if n <= epoch]
+        if hit:
+            cards = _read_buckets(spark, paths, schema, hit)
+            rooted_all = crawl.with_root(cards, chains).join(touched, "crawl_id", "left_semi")
+            fresh = ingest.listings_from_cards(rooted_all, runs, chains).select(*out_cols)
+        else:
+            fresh = empty_out
         kept = listings.before(epoch).join(touched, "crawl_id", "left_anti")
         listings.commit(epoch, kept.unionByName(fresh))
 
     stream = _file_stream(spark, source, schema)
     _run_stream(stream, apply, f"{state_dir}/checkpoint")
     return listings.latest().drop("crawl_id")
+
+
+def _read_buckets(spark: SparkSession, attempts: list[str], schema, buckets: list[int]) -> DataFrame:
+    """Stored cards of the given buckets only (partition folders of each epoch attempt)."""
+    fs_paths = []
+    for a in attempts:
+        fs, _ = _fs(spark, a)
+        for b in buckets:
+            p = f"{a}/bucket={b}"
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p)):
+                fs_paths.append(p)
+    if not fs_paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*fs_paths)

@@ -71,3 +71,20 @@ def test_stream_restart_with_new_files(spark, small):
     final = jobs.clean_listings_stream(spark, os.path.join(src, "*"), state)
     want = plan.clean_listings(raw)
     assert Counter(map(tuple, final.collect())) == Counter(map(tuple, want.select(*final.columns).collect()))
+
+
+def test_card_stream_in_two_parts(spark, tables):
+    cards = read_table(spark, tables, "card_rows")
+    runs = read_table(spark, tables, "crawl_runs")
+    folder = subprocess.run(["mktemp", "-d", "/tmp/run-XXXXXX"], capture_output=True, text=True, check=True).stdout.strip()
+    src, state = os.path.join(folder, "in"), os.path.join(folder, "state")
+    early = F.col("card_id") % 2 == 0
+    cards.where(early).write.parquet(os.path.join(src, "a"))
+    jobs.ingest_cards_stream(spark, os.path.join(src, "*"), runs, state)
+    cards.where(~early).write.parquet(os.path.join(src, "b"))
+    final = jobs.ingest_cards_stream(spark, os.path.join(src, "*"), runs, state)
+    from offerkit.plans import ingest
+    from offerkit.operators import crawl
+
+    want = ingest.listings_from_cards(cards, runs).select("card_id", *crawl.RAW_COLUMNS)
+    assert Counter(map(tuple, final.collect())) == Counter(map(tuple, want.select(*final.columns).collect()))
