@@ -6,12 +6,14 @@ restarts where it left off.
 
 * Daily counts per shop use Spark's own streaming aggregation state; no
   watermark is set, so a late row always updates its own day.
-* The cheapest-offer and clean tables are upserted in ``foreachBatch``: epoch
-  ``e`` writes table version ``e`` computed only from version ``e - 1`` and
-  the epoch's rows. A replayed epoch rewrites the same version, so restarts
-  neither lose nor double rows.
-* Card ingest appends each epoch's cards to a stored card table and
-  recomputes listings only for the crawls that epoch touched.
+* The cheapest-offer and clean tables are upserted in ``foreachBatch``:
+  unknown-key rows are appended per epoch, and known-key winners are kept per
+  hash bucket of the key, so an epoch rewrites only the buckets its rows
+  touch. An epoch builds only on versions older than itself and writes new
+  attempt folders, so a replayed epoch neither loses nor doubles rows.
+* Card ingest stores each epoch's cards by a hash bucket of the crawl and
+  recomputes listings only for the crawls that epoch touched, reading only
+  their buckets.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.operators import cleaning, crawl, dedup
@@ -103,6 +105,70 @@ class VersionedTable:
         return self.spark.read.parquet(path) if path else self.empty
 
 
+OFFER_BUCKETS = 64
+
+
+class OfferState:
+    """Stored cheapest-offer state of a stream, rewritten only where a batch lands.
+
+    Rows with an unknown key part are append-only: each epoch adds its own
+    folder. Known-key winners are stored per hash bucket of the key; an
+    epoch reads the latest version of the buckets its rows touch, keeps the
+    cheapest row per key and writes those buckets as its version. Attempt
+    folders are never replaced, so a replayed epoch just adds an equal attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _bucket(self) -> Column:
+        keys = [F.col(f"key_{k}") for k in dedup.DEDUP_KEYS]
+        return F.pmod(F.xxhash64(*keys), F.lit(OFFER_BUCKETS)).cast("int")
+
+    def _known_versions(self, before: int | None = None) -> dict[int, str]:
+        """Latest complete path per bucket, from epochs before ``before``."""
+        latest: dict[int, tuple[int, str]] = {}
+        for epoch, attempt in _complete_attempts(self.spark, f"{self.root}/known", "v=").items():
+            if before is not None and epoch >= before:
+                continue
+            fs, p = _fs(self.spark, attempt)
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith("bucket="):
+                    b = int(name[len("bucket="):])
+                    if b not in latest or latest[b][0] < epoch:
+                        latest[b] = (epoch, f"{attempt}/{name}")
+        return {b: path for b, (_, path) in latest.items()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        parts = [self.spark.read.schema(self.schema).parquet(p) for p in paths]
+        out = self.spark.createDataFrame([], self.schema)
+        for part in parts:
+            out = out.unionByName(part)
+        return out
+
+    def merge(self, epoch: int, rows: DataFrame) -> None:
+        cols = [f.name for f in self.schema.fields]
+        keyed = dedup.normalise_key(rows.select(*cols)).persist()
+        try:
+            keyed.where(~F.col("all_known")).select(*cols).write.parquet(
+                f"{self.root}/unknown/epoch={epoch}/attempt={uuid.uuid4().hex}")
+            known = keyed.where(F.col("all_known")).withColumn("bucket", self._bucket())
+            touched = [r["bucket"] for r in known.select("bucket").distinct().collect()]  # at most OFFER_BUCKETS
+            prev = self._known_versions(before=epoch)
+            old = self._read([prev[b] for b in touched if b in prev])
+            old = dedup.normalise_key(old).withColumn("bucket", self._bucket()).select(*cols, "bucket")
+            merged = dedup.dedup_cheapest(old.unionByName(known.select(*cols, "bucket")))
+            merged.write.partitionBy("bucket").parquet(f"{self.root}/known/v={epoch}/attempt={uuid.uuid4().hex}")
+        finally:
+            keyed.unpersist()
+
+    def table(self) -> DataFrame:
+        known = list(self._known_versions().values())
+        unknown = list(_complete_attempts(self.spark, f"{self.root}/unknown", "epoch=").values())
+        return self._read(known + unknown)
+
+
 def _run_stream(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -118,16 +184,15 @@ def _priced_offers(rows: DataFrame) -> DataFrame:
 def cheapest_offers_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Running cheapest offer per configuration over a listing stream."""
     schema = _schema_of(spark, source)
-    empty = spark.createDataFrame([], _priced_offers(spark.read.schema(schema).parquet(source).limit(0)).schema)
-    table = VersionedTable(spark, f"{state_dir}/table", empty)
+    out_schema = _priced_offers(spark.read.schema(schema).parquet(source).limit(0)).schema
+    state = OfferState(spark, f"{state_dir}/table", out_schema)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        merged = dedup.dedup_cheapest(table.before(epoch).unionByName(_priced_offers(batch)))
-        table.commit(epoch, merged)
+        state.merge(epoch, _priced_offers(batch))
 
     stream = _file_stream(spark, source, schema)
     _run_stream(stream, upsert, f"{state_dir}/checkpoint")
-    return table.latest()
+    return state.table()
 
 
 def clean_listings_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
@@ -135,17 +200,14 @@ def clean_listings_stream(spark: SparkSession, source: str, state_dir: str) -> D
     schema = _schema_of(spark, source)
     sample = spark.read.schema(schema).parquet(source).limit(0)
     staged_cols = ["listing_id", *plan.STAGE_OUTPUT]
-    empty = spark.createDataFrame([], plan.dedup_input(sample).select(*staged_cols).schema)
-    table = VersionedTable(spark, f"{state_dir}/table", empty)
+    state = OfferState(spark, f"{state_dir}/table", plan.dedup_input(sample).select(*staged_cols).schema)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        rows = plan.dedup_input(batch).select(*staged_cols)
-        merged = dedup.dedup_cheapest(table.before(epoch).unionByName(rows))
-        table.commit(epoch, merged)
+        state.merge(epoch, plan.dedup_input(batch).select(*staged_cols))
 
     stream = _file_stream(spark, source, schema)
     _run_stream(stream, upsert, f"{state_dir}/checkpoint")
-    return cleaning.finalise_schema(table.latest(), keep=("listing_id",))
+    return cleaning.finalise_schema(state.table(), keep=("listing_id",))
 
 
 def daily_source_counts_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
