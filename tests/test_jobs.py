@@ -143,3 +143,72 @@ def test_approximate_jobs(spark, tables):
     conf = q.approx_distinct_configurations(spark, tables).first()
     exact = len(q.offers_per_configuration(spark, tables).collect())
     assert abs(conf["distinct_configurations"] - exact) <= 0.05 * exact
+
+
+def test_crawl_stop_pages_walk(spark, tables):
+    from offerkit.sources.html_cards import cards_of_page
+
+    runs = {r["crawl_id"]: r.asDict() for r in read_table(spark, tables, "crawl_runs").collect()}
+    roots = {r["crawl_id"]: r["root_crawl_id"] for r in q.crawl_chains(spark, tables).collect()}
+    pages = defaultdict(dict)
+    for p in read_table(spark, tables, "shop_pages").collect():
+        cards = None if p["html"] is None else cards_of_page(p["source"], p["url"], p["html"])
+        pages[roots[p["crawl_id"]]][p["page_no"]] = (p["source"], cards)
+    members = defaultdict(list)
+    for r in runs.values():
+        members[roots[r["crawl_id"]]].append(r)
+    want = {}
+    for root, stored in pages.items():
+        rr = sorted(members[root], key=lambda r: (r["first_page"], r["crawl_id"]))
+
+        def planned(n):
+            owner = [r for r in rr if r["first_page"] <= n][-1]
+            return n <= (owner["max_pages"] or 9999)
+
+        seen, kept, n = set(), 0, runs[root]["first_page"]
+        stop, reason = None, "limit"
+        while planned(n):
+            if n not in stored or stored[n][1] is None:
+                stop, reason = n, "missing"
+                break
+            source, cards = stored[n]
+            if not cards:
+                stop, reason = n, "empty"
+                break
+            new = 0
+            for c in cards:
+                k = c["card_key"]
+                if k is None or k == "":
+                    kept += source in ("Noon", "Jumia")
+                elif k not in seen:
+                    seen.add(k)
+                    new += 1
+                    kept += 1
+            if new == 0:
+                stop, reason = n, "no_new_keys"
+                break
+            n += 1
+        want[root] = (stop, reason, kept)
+    got = {r["crawl_id"]: (r["stop_page"], r["reason"], r["kept_cards"]) for r in q.crawl_stop_pages(spark, tables).collect()}
+    assert got == want
+
+
+def test_run_cleaning_matches_row_version(spark, tables):
+    import csv
+    import io
+
+    raw = []
+    for f in sorted(read_table(spark, tables, "listing_files").collect(), key=lambda r: r["file_id"]):
+        body = f["body"][1:] if f["body"].startswith("\ufeff") else f["body"]
+        recs = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
+        head = recs[0]
+        for line, rec in enumerate(recs[1:], start=1):
+            row = {c: (rec[head.index(c)] if c in head and head.index(c) < len(rec) else None)
+                   for c in ["name", "price", "rating", "reviews_count", "screen_size", "processor", "ram", "storage",
+                             "gpu", "url", "image", "source", "brand", "model_name"]}
+            row = {k: (None if v is None or v in q.csv_files.NA_TOKENS else v) for k, v in row.items()}
+            row["listing_id"] = (f["file_id"], line)
+            raw.append(row)
+    want = Counter(tuple(r[c] for c in brute.FINAL) for r in brute.clean_table(raw))
+    got = Counter(tuple(r[c] for c in brute.FINAL) for r in q.run_cleaning(spark, tables).collect())
+    assert got == want
