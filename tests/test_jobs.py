@@ -212,3 +212,47 @@ def test_run_cleaning_matches_row_version(spark, tables):
     want = Counter(tuple(r[c] for c in brute.FINAL) for r in brute.clean_table(raw))
     got = Counter(tuple(r[c] for c in brute.FINAL) for r in q.run_cleaning(spark, tables).collect())
     assert got == want
+
+
+def test_ingest_listings_rows(spark, tables):
+    from offerkit.sources.html_cards import cards_of_page
+
+    runs = {r["crawl_id"]: r.asDict() for r in read_table(spark, tables, "crawl_runs").collect()}
+    roots = {r["crawl_id"]: r["root_crawl_id"] for r in q.crawl_chains(spark, tables).collect()}
+    pages = defaultdict(dict)
+    for p in read_table(spark, tables, "shop_pages").collect():
+        cards = None if p["html"] is None else cards_of_page(p["source"], p["url"], p["html"])
+        pages[roots[p["crawl_id"]]][p["page_no"]] = (p["source"], cards)
+    members = defaultdict(list)
+    for r in runs.values():
+        members[roots[r["crawl_id"]]].append(r)
+    want = []
+    for root, stored in pages.items():
+        rr = sorted(members[root], key=lambda r: (r["first_page"], r["crawl_id"]))
+        seen, n = set(), runs[root]["first_page"]
+        while n <= ([r for r in rr if r["first_page"] <= n][-1]["max_pages"] or 9999):
+            if n not in stored or not stored[n][1]:
+                break
+            source, cards = stored[n]
+            new = 0
+            for pos, c in enumerate(cards, start=1):
+                k = c["card_key"]
+                keep = source in ("Noon", "Jumia") if k in (None, "") else k not in seen
+                if k not in (None, "") and k not in seen:
+                    seen.add(k)
+                    new += 1
+                if keep:
+                    price = c["price"]
+                    if source == "Amazon":
+                        price = None if c["price"] is None or c["price_fraction"] is None else (
+                            re.sub(r"\.$", "", c["price"]) + "." + c["price_fraction"])
+                    rating = None if c["rating"] is None else c["rating"].split(" ")[0]
+                    t = c["name"]
+                    want.append((root, n, pos, t, price, rating, c["reviews_count"], brute.title_screen(t),
+                                 brute.title_processor(t), brute.title_ram(t), brute.title_storage(t),
+                                 brute.title_gpu(t), c["url"], c["image"], source))
+            if new == 0:
+                break
+            n += 1
+    got = [tuple(r) for r in q.ingest_listings(spark, tables).collect()]
+    assert Counter(got) == Counter(want)
