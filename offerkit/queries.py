@@ -564,3 +564,13 @@ UNION ALL
 SELECT card_id, root, page_no, card_pos, card_key FROM cards
 WHERE (card_key IS NULL OR card_key = '') AND source IN ('Noon', 'Jumia')
 """
+
+AUDIT_RAW_LISTINGS_SQL = f"""
+WITH m AS ({AUDIT_MISSING_SQL}), n AS (SELECT count(*) AS rows FROM raw_listings)
+SELECT 'rows' AS metric, rows::BIGINT AS value, NULL::DOUBLE AS pct FROM n
+UNION ALL SELECT 'columns', 16, NULL
+UNION ALL SELECT 'source:' || source, count(*)::BIGINT,
+       round_even(count(*)::DECIMAL(20,0) * 100 / (SELECT rows FROM n), 1)::DOUBLE
+FROM raw_listings WHERE source IS NOT NULL GROUP BY source
+UNION ALL SELECT 'missing:' || column_name, missing, pct FROM m
+"""

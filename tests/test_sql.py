@@ -26,6 +26,7 @@ CASES = {
     "crawl_chains": (q.crawl_chains, q.CRAWL_CHAINS_SQL),
     "page_yield": (q.page_yield, q.PAGE_YIELD_SQL),
     "dedup_first_seen": (q.dedup_first_seen, q.DEDUP_FIRST_SEEN_SQL),
+    "audit_raw_listings": (q.audit_raw_listings, q.AUDIT_RAW_LISTINGS_SQL),
 }
 
 
