@@ -23,47 +23,55 @@ NEAR_WORDS = 10
 BROADCAST_ROWS = 300_000
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"[\t\r\x0B\f]", " ")), " +")
+def _clean(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r"))
+
+
+def _n_words() -> Column:
+    """Words of the column ``value``: what stands between single spaces."""
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" "), F.lit(""))) + 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with enough words: their document and number, words, and two hashes of the words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    # A line of MIN_WORDS words has at least that many characters and the spaces between.
-    words = lines.where(F.length("value") >= 2 * MIN_WORDS - 1).select("doc_id", "line", _words(F.col("value")).alias("words"))
-    return words.where(F.size("words") >= MIN_WORDS).select(
-        "doc_id", "line", "words", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
+    """Lines with enough words: their document and number, text, and two hashes of the text."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).withColumn("value", _clean(F.col("value")))
+    # A line of MIN_WORDS words has at least the spaces between them.
+    return lines.where((F.octet_length("value") >= MIN_WORDS) & (_n_words() >= MIN_WORDS)).select(
+        "doc_id", "line", "value", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"),
     )
 
 
+def _part(words: Column) -> Column:
+    """The first words of ``value``, or the last ones if the number is negative."""
+    return F.call_function("substring_index", F.col("value"), F.lit(" "), words.cast("int"))
+
+
 def _halves() -> list[Column]:
     """Hashes of the first and last half, for pairs of equal length and for pairs with a line one word longer or shorter."""
-    out, n = [], F.size("words")
-    for shorter in (n, n - 1):
-        half = F.floor(shorter / 2).cast("int")
-        rest = shorter - half
-        out.append(F.xxhash64(shorter, F.lit(0), F.slice("words", F.lit(1), half)))
-        out.append(F.xxhash64(shorter, F.lit(1), F.slice("words", n - rest + 1, rest)))
+    out = []
+    for shorter in (_n_words(), _n_words() - 1):
+        half = F.floor(shorter / 2)
+        out.append(F.xxhash64(shorter, F.lit(0), _part(half)))
+        out.append(F.xxhash64(shorter, F.lit(1), _part(half - shorter)))
     return out
 
 
 def _neighbourhood() -> Column:
     """Keys of all lines that arise by taking the word at a place out, or by leaving room for one there."""
-    n = F.size("words")
 
-    def key(at: Column, skipped: int) -> Column:
-        before = F.slice("words", F.lit(1), at - 1)
-        return F.xxhash64(at, before, F.slice("words", at + skipped, n))
+    def key(at: Column, after: Column) -> Column:
+        return F.xxhash64(at, _part(at - 1), _part(-after))
 
     return F.concat(
-        F.transform(F.sequence(F.lit(1), n), lambda at: key(at, 1)), F.transform(F.sequence(F.lit(1), n + 1), lambda at: key(at, 0)),
+        F.transform(F.sequence(F.lit(1), F.col("n")), lambda at: key(at, F.col("n") - at)),
+        F.transform(F.sequence(F.lit(1), F.col("n") + 1), lambda at: key(at, F.col("n") - at + 1)),
     )
 
 
-def _letters(words: str) -> Column:
+def _letters() -> Column:
     """One letter for each word, so that an edit distance of letters is one of words."""
     alphabet = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+    words = F.split("value", " ")
     return F.array_join(F.transform(words, lambda w: F.substring(alphabet, F.pmod(F.xxhash64(w), F.lit(64)).cast("int") + 1, F.lit(1))), "")
 
 
@@ -74,13 +82,13 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     places = stored(halves.join(shared, "half").groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "half-shared")
     candidates = texts.join(if_small(places, BROADCAST_ROWS), "doc_id").select(
         "doc_id", F.explode("lines").alias("line"), F.split("text", "\n").alias("all")
-    ).select("doc_id", "line", _words(F.element_at("all", F.col("line") + 1)).alias("words"))
-    candidates = stored(candidates, "candidate-lines")
+    ).select("doc_id", "line", _clean(F.element_at("all", F.col("line") + 1)).alias("value"))
+    candidates = stored(candidates.withColumn("n", _n_words()), "candidate-lines")
     keys = candidates.select(F.struct("doc_id", "line").alias("at"), F.explode(_neighbourhood()).alias("key"))
     earliest = keys.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").select("key", "first")
     earliest = stored(earliest, "shared-keys")
     pairs = keys.join(if_small(earliest, BROADCAST_ROWS), "key").where("first < at").groupBy("at").agg(F.min("first").alias("first"))
-    letters = candidates.select(F.struct("doc_id", "line").alias("at"), _letters("words").alias("letters"))
+    letters = candidates.select(F.struct("doc_id", "line").alias("at"), _letters().alias("letters"))
     both = pairs.join(letters, "at").join(letters.toDF("first", "first_letters"), "first")
     return both.where(F.levenshtein("letters", "first_letters", 1) >= 0).select("at.doc_id", "at.line")
 
@@ -88,7 +96,7 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): numbers from 0 of the lines to remove from each document that has any."""
     texts = docs.select("doc_id", "text").where("text IS NOT NULL AND doc_id IS NOT NULL")
-    near = F.when(F.size("words") >= NEAR_WORDS, F.array(*_halves()))
+    near = F.when(_n_words() >= NEAR_WORDS, F.array(*_halves()))
     seen = _lines(texts).select("a", "b", F.struct("doc_id", "line", near.alias("halves")).alias("at"))
     distinct = seen.groupBy("a", "b").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct.select("a", "b", "first.*", "n"), "distinct-lines")
@@ -96,15 +104,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Lines that occur once and have no near repeat need no further look.
     repeats = distinct.drop("halves").join(near, ["doc_id", "line"], "left").where("n > 1 OR near")
     repeats = stored(repeats.select("a", "b", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near")), "repeats")
-    again = _lines(texts).drop("words").join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
+    again = _lines(texts).drop("value").join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` with repeated lines taken out of ``text``, and the number of lines removed as ``lines_removed``.
 
-    A line goes if an earlier one, by doc_id and then by place, has the same
-    words, or differs in one word and both have NEAR_WORDS or more. Earlier
+    A line goes if an earlier one, by doc_id and then by place, is the same but
+    for blanks at its ends, or differs in one word and both have NEAR_WORDS or
+    more. Words are what stands between single spaces. Earlier
     lines count even if they go themselves. Lines under MIN_WORDS words stay, as
     do null and empty texts and rows without an id. An id stands for one text.
     """
