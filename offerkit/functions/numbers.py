@@ -79,3 +79,9 @@ def pct_1(num: Column, den: Column) -> Column:
         num.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"), den.cast("decimal(20,0)")
     )
     return F.bround(q, 1).cast("double")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts) / 86400)
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))

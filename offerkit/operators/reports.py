@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerkit.functions.numbers import pct_1
+from offerkit.functions.numbers import pct_1, utc_date
 from offerkit.operators.cleaning import NOT_SPECIFIED
 from offerkit.operators.dedup import norm_key
 from offerkit.operators.ordering import exact_median
@@ -210,7 +210,7 @@ def price_history(staged: DataFrame, scraped: str = "scraped_at") -> DataFrame:
     not repeated in a pushed-down filter.
     """
     keys = ["key_brand", "key_processor", "key_ram", "key_storage"]
-    out = staged.groupBy(*keys, F.to_date(scraped).alias("day")).agg(
+    out = staged.groupBy(*keys, utc_date(scraped).alias("day")).agg(
         F.bool_and("all_known").alias("_known"),
         F.min("price").alias("min_price"),
         F.count(F.lit(1)).alias("offers"),

@@ -84,9 +84,8 @@ def truncate_stalled_pages(cards: DataFrame, runs: DataFrame) -> DataFrame:
 # --------------------------------------------------------- stored pages
 
 def page_cards(pages: DataFrame) -> DataFrame:
-    """Cards of stored pages, keyed like captured cards (card_id from page and position)."""
-    cards = extract_cards(pages)
-    return cards.withColumn("card_id", F.col("page_id") * F.lit(100000) + F.col("card_pos"))
+    """Cards of stored pages, keyed like captured cards (card_id holds page and position)."""
+    return extract_cards(pages).withColumn("card_id", F.struct("page_id", "card_pos"))
 
 
 def _stored_page_stats(pages: DataFrame, cards: DataFrame) -> DataFrame:

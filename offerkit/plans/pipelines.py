@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerkit.functions.numbers import utc_date
 from offerkit.operators import brands, cleaning, dedup, reports
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
 from offerkit.sources import csv_files
 
+#: Tasks over which the rows of one configuration are spread when they meet its winner.
+SALTS = 16
+
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
     """The clean table as one CSV file with a byte-order mark and header."""
@@ -59,8 +63,9 @@ def ingest_and_clean_tables(
     """
     raw = ingest.ingest_listings(pages, runs)
     raw = raw.withColumns({"brand": F.lit(None).cast("string"), "model_name": F.lit(None).cast("string")})
-    raw = brands.derive_brand(raw, aliases).drop("derived")
+    # The model first: it follows the alias in the title as long as no brand is stored.
     raw = brands.derive_model_name(raw, aliases)
+    raw = brands.derive_brand(raw, aliases).drop("derived")
     raw = cleaning.parse_review_count(raw)
     s = F.broadcast(sites.select("source", "site_order"))
     raw = raw.join(s, "source", "left").withColumn(
@@ -99,9 +104,8 @@ def rejected_listings_of(raw: DataFrame) -> DataFrame:
 
     Duplicates carry the listing kept for their key. Rows are first counted
     per (key, listing) - copies travel as one row with a count - and the
-    winners are aggregated from that same table, so the cleaner runs once.
-    The join to the winners is on the configuration key; adaptive execution
-    splits a skewed key across tasks.
+    winners are aggregated from the same expressions. A configuration may hold a
+    large share of all rows, so its rows meet copies of its winner in SALTS tasks.
     """
     s = plan.cleaning_frame(raw)
     dropped = s.where(~F.col("reached")).select(
@@ -117,7 +121,9 @@ def rejected_listings_of(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("price").alias("price"), F.bool_and("all_known").alias("known"))
     per_id = per_id.where(F.col("known"))
     winners = per_id.groupBy("key").agg(F.min(F.struct("price", "listing_id"))["listing_id"].alias("kept_listing_id"))
-    j = per_id.join(winners, "key")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salted = per_id.withColumn("salt", F.pmod(F.xxhash64("listing_id"), F.lit(SALTS)).cast("int"))
+    j = salted.join(winners.withColumn("salt", salts), ["key", "salt"])
     losers = F.when(F.col("listing_id") == F.col("kept_listing_id"), F.col("n") - 1).otherwise(F.col("n"))
     dups = j.where(losers > 0).select(
         "listing_id", "kept_listing_id", F.explode(F.array_repeat(F.lit(1), losers.cast("int"))).alias("_x")
@@ -135,7 +141,7 @@ def upsert_by_day(raw: DataFrame, table_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     cols = ["listing_id", "source", "brand", "processor", "ram", "storage", "price"]
-    priced = cleaning.clean_price(raw.select(*cols, F.to_date("scraped_at").alias("day")))
+    priced = cleaning.clean_price(raw.select(*cols, utc_date("scraped_at").alias("day")))
     priced.write.partitionBy("day").parquet(f"{table_dir}/batches")
     batches = spark.read.parquet(f"{table_dir}/batches")
     days = sorted(r["day"] for r in batches.select("day").distinct().collect())

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerkit.functions.numbers import utc_date
 from offerkit.operators import cleaning, crawl, dedup
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
@@ -214,7 +215,7 @@ def daily_source_counts_stream(spark: SparkSession, source: str, state_dir: str)
     """Listings per UTC day and shop, maintained by a stateful streaming aggregate."""
     schema = _schema_of(spark, source)
     stream = _file_stream(spark, source, schema)
-    counts = stream.groupBy(F.to_date("scraped_at").alias("day"), "source").agg(F.count(F.lit(1)).alias("listings"))
+    counts = stream.groupBy(utc_date("scraped_at").alias("day"), "source").agg(F.count(F.lit(1)).alias("listings"))
     out = f"{state_dir}/counts"
 
     def publish(batch: DataFrame, epoch: int) -> None:

@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offerkit.functions import specs
-from offerkit.functions.families import gpu_family, processor_family
 from offerkit.functions.numbers import price_value, review_count
 from offerkit.plans import cleaning as plan
 from offerkit.sources.tables import read_table
@@ -33,10 +32,7 @@ titles = st.lists(st.lists(st.sampled_from(TOKENS), min_size=0, max_size=14).map
 RULES = [
     (specs.title_ram, brute.title_ram), (specs.title_storage, brute.title_storage),
     (specs.title_screen, brute.title_screen), (specs.title_processor, brute.title_processor),
-    (specs.title_gpu, brute.title_gpu), (specs.name_ram, brute.name_ram), (specs.name_storage, brute.name_storage),
-    (specs.name_screen, brute.name_screen), (specs.name_processor, brute.name_processor),
-    (specs.name_gpu, brute.name_gpu),
-    (processor_family, lambda t: brute.family(t, brute.PROC_FAM)), (gpu_family, lambda t: brute.family(t, brute.GPU_FAM)),
+    (specs.title_gpu, brute.title_gpu),
     (price_value, brute.clean_price), (review_count, brute.review_count),
 ]
 

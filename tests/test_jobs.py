@@ -66,6 +66,7 @@ def test_offers_and_repairs(spark, tables):
         if r["name"] is None or r["price"] is None or brute.clean_price(r["price"]) is None:
             continue
         staged.append(r.asDict())
+    brute.read_specs(staged)
     acts = Counter((r["source"], brute.repair(r["ram"], r["storage"])[2]) for r in staged)
     got = {(r["source"], r["action"]): r["rows"] for r in q.ram_storage_repair_log(spark, tables).collect()}
     assert got == dict(acts)
@@ -79,15 +80,16 @@ def test_offers_and_repairs(spark, tables):
 def test_family_counts(spark, tables):
     raw = read_table(spark, tables, "raw_listings")
     fam = Counter()
+    brute.read_specs(raw.collect())
     for r in raw.collect():
         if r["name"] is None or r["price"] is None or brute.clean_price(r["price"]) is None:
             continue
-        p = r["processor"] if r["processor"] is not None else brute.name_processor(r["name"])
-        g = r["gpu"] if r["gpu"] is not None else brute.name_gpu(r["name"])
-        if brute.family(p, brute.PROC_FAM) is not None:
-            fam[("processor", brute.family(p, brute.PROC_FAM))] += 1
-        if brute.family(g, brute.GPU_FAM) is not None:
-            fam[("gpu", brute.family(g, brute.GPU_FAM))] += 1
+        p = r["processor"] if r["processor"] is not None else brute.from_name("processor", r["name"])
+        g = r["gpu"] if r["gpu"] is not None else brute.from_name("gpu", r["name"])
+        if brute.family("processor", p) is not None:
+            fam[("processor", brute.family("processor", p))] += 1
+        if brute.family("gpu", g) is not None:
+            fam[("gpu", brute.family("gpu", g))] += 1
     got = {(r["kind"], r["family"]): r["rows"] for r in q.family_counts(spark, tables).collect()}
     assert got == dict(fam)
     top = q.top_families(spark, tables).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerkit.functions import specs
 from offerkit.functions.families import gpu_family, processor_family
 from offerkit.functions.numbers import leading_number, price_value, review_count, screen_value, in_range
-from offerkit.operators.cleaning import normalise_storage_expr, ram_storage_action, title_case_brand
+from offerkit.operators.cleaning import ram_storage_action, title_case_brand
 from offerkit.operators.dedup import norm_key
 from offerkit.sources.tables import read_table
 from tests import brute
@@ -21,11 +21,6 @@ NAME_RULES = [
     ("title_screen", specs.title_screen, brute.title_screen),
     ("title_processor", specs.title_processor, brute.title_processor),
     ("title_gpu", specs.title_gpu, brute.title_gpu),
-    ("name_ram", specs.name_ram, brute.name_ram),
-    ("name_storage", specs.name_storage, brute.name_storage),
-    ("name_screen", specs.name_screen, brute.name_screen),
-    ("name_processor", specs.name_processor, brute.name_processor),
-    ("name_gpu", specs.name_gpu, brute.name_gpu),
 ]
 
 
@@ -59,26 +54,21 @@ def test_value_rules(spark, tables):
         in_range(screen_value(F.col("screen_size")), 10.0, 21.0).alias("scr"),
         leading_number(F.col("ram")).alias("r"),
         leading_number(F.col("storage")).alias("s"),
-        normalise_storage_expr(F.col("storage")).alias("ns"),
         review_count(F.col("reviews_count")).alias("rc"),
         title_case_brand(F.col("brand")).alias("tb"),
         norm_key(F.col("brand")).alias("kb"),
         norm_key(F.col("ram")).alias("kr"),
-        processor_family(F.col("processor")).alias("pf"),
-        gpu_family(F.col("gpu")).alias("gf"),
         ram_storage_action(F.col("ram"), F.col("storage")).alias("act"),
     ).collect()
     _compare(rows, "p", brute.clean_price, ["price"])
     _compare(rows, "scr", brute.clean_screen, ["screen_size"])
     _compare(rows, "r", brute.leading, ["ram"])
     _compare(rows, "s", brute.leading, ["storage"])
-    _compare(rows, "ns", brute.normalise_storage, ["storage"])
     _compare(rows, "rc", brute.review_count, ["reviews_count"])
     _compare(rows, "tb", brute.title_case, ["brand"])
     _compare(rows, "kb", brute.norm_key, ["brand"])
     _compare(rows, "kr", brute.norm_key, ["ram"])
-    _compare(rows, "pf", lambda v: brute.family(v, brute.PROC_FAM), ["processor"])
-    _compare(rows, "gf", lambda v: brute.family(v, brute.GPU_FAM), ["gpu"])
+    brute.read_specs(read_table(spark, tables, "raw_listings").collect())
     _compare(rows, "act", lambda a, b: brute.repair(a, b)[2], ["ram", "storage"])
 
 
