@@ -36,8 +36,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Lines with enough words: their document and number, text, and two hashes of the text."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).withColumn("value", _clean(F.col("value")))
     # A line of MIN_WORDS words has at least the spaces between them.
-    return lines.where((F.octet_length("value") >= MIN_WORDS) & (_n_words() >= MIN_WORDS)).select(
-        "doc_id", "line", "value", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"),
+    return lines.where(F.octet_length("value") >= MIN_WORDS).withColumn("n", _n_words()).where(F.col("n") >= MIN_WORDS).select(
+        "doc_id", "line", "value", "n", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"),
     )
 
 
@@ -49,7 +49,7 @@ def _part(words: Column) -> Column:
 def _halves() -> list[Column]:
     """Hashes of the first and last half, for pairs of equal length and for pairs with a line one word longer or shorter."""
     out = []
-    for shorter in (_n_words(), _n_words() - 1):
+    for shorter in (F.col("n"), F.col("n") - 1):
         half = F.floor(shorter / 2)
         out.append(F.xxhash64(shorter, F.lit(0), _part(half)))
         out.append(F.xxhash64(shorter, F.lit(1), _part(half - shorter)))
@@ -84,7 +84,7 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         "doc_id", F.explode("lines").alias("line"), F.split("text", "\n").alias("all")
     ).select("doc_id", "line", _clean(F.element_at("all", F.col("line") + 1)).alias("value"))
     candidates = stored(candidates.withColumn("n", _n_words()), "candidate-lines")
-    keys = candidates.select(F.struct("doc_id", "line").alias("at"), F.explode(_neighbourhood()).alias("key"))
+    keys = stored(candidates.select(F.struct("doc_id", "line").alias("at"), F.explode(_neighbourhood()).alias("key")), "line-keys")
     earliest = keys.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").select("key", "first")
     earliest = stored(earliest, "shared-keys")
     pairs = keys.join(if_small(earliest, BROADCAST_ROWS), "key").where("first < at").groupBy("at").agg(F.min("first").alias("first"))
@@ -96,7 +96,7 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): numbers from 0 of the lines to remove from each document that has any."""
     texts = docs.select("doc_id", "text").where("text IS NOT NULL AND doc_id IS NOT NULL")
-    near = F.when(_n_words() >= NEAR_WORDS, F.array(*_halves()))
+    near = F.when(F.col("n") >= NEAR_WORDS, F.array(*_halves()))
     seen = _lines(texts).select("a", "b", F.struct("doc_id", "line", near.alias("halves")).alias("at"))
     distinct = seen.groupBy("a", "b").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct.select("a", "b", "first.*", "n"), "distinct-lines")
@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Lines that occur once and have no near repeat need no further look.
     repeats = distinct.drop("halves").join(near, ["doc_id", "line"], "left").where("n > 1 OR near")
     repeats = stored(repeats.select("a", "b", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near")), "repeats")
-    again = _lines(texts).drop("value").join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
+    again = _lines(texts).drop("value", "n").join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
