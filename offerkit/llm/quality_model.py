@@ -20,7 +20,7 @@ from .chain import Chain, fit, logistic, sigmoid
 from .store import fold, labelled_sample, per_batch
 from .words import Words, mix, slices
 
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 1500
 #: Score from which a document counts as good.
 GOOD = 0.3
 

@@ -22,7 +22,9 @@ from .chain import Chain, fit, logistic, sigmoid
 from .store import fold, labelled_sample, per_batch
 from .words import ALPHANUMERIC, Words, mix, slices
 
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2400
+#: Training documents whose features are held at once.
+PART = 150
 #: Bytes of a word's beginning that serve as features; 0 is the whole word.
 STEMS = (0, 3, 4, 5, 6, 7, 8)
 #: Least number of toxic training documents with a feature, and how much more common it is there.
@@ -56,9 +58,7 @@ class ToxicityModel:
         """Probability of being toxic, for every word."""
         ids = _find(self.known, token_features(words))
         scores = self.weights[ids].sum(1) + self.weights[-1]
-        first = np.zeros(len(words), bool)
-        first[words.firsts[:-1][words.counts > 0]] = True
-        return self.chain.marginals(scores, first)
+        return self.chain.marginals(scores, _first_words(words))
 
     def documents(self, words: Words, tokens: np.ndarray) -> np.ndarray:
         return sigmoid(np.column_stack([_summary(words, tokens), np.ones(len(words.counts))]) @ self.document)
@@ -85,59 +85,72 @@ def _summary(words: Words, tokens: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(4 * expected), np.log1p(500 * expected / (words.counts + 20.0)), np.log1p(words.counts) / 5])
 
 
+def _parts(texts: list[str]) -> Iterator[Words]:
+    for k in range(0, len(texts), PART):
+        yield Words(pa.array(texts[k : k + PART], pa.large_string()), ALPHANUMERIC)
+
+
+def _support(texts: list[str], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Features, in how many documents each occurs, and the number of documents.
+
+    Documents that share their smallest run of words are copies of each other and count once.
+    """
+    pairs, hashes, sources = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], set()
+    for words in _parts(texts):
+        source = words.span_hash(words.offsets[:-1], words.offsets[1:])
+        grams, at = words.grams(5)
+        some, begin = np.unique(words.text_of[at], return_index=True)
+        if len(some):
+            source[some] = np.minimum.reduceat(grams, begin)
+        sources.update(source.tolist())
+        found, of = token_features(words).ravel(), np.repeat(source[words.text_of], len(STEMS))
+        keep = found != 0
+        if known is not None:
+            keep &= _find(known, found) < len(known)
+        pair, once = np.unique(mix(found[keep] + mix(of[keep])), return_index=True)
+        pairs.append(pair)
+        hashes.append(found[keep][once])
+    _, once = np.unique(np.concatenate(pairs), return_index=True)
+    return *np.unique(np.concatenate(hashes)[once], return_counts=True), len(sources)
+
+
+def _first_words(words: Words) -> np.ndarray:
+    first = np.zeros(len(words), bool)
+    first[words.firsts[:-1][words.counts > 0]] = True
+    return first
+
+
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Learn from (text, label) pairs; repeated texts count once. Without both labels every score is 0."""
-    sample = list({text: (text, label) for text, label in sample}.values())
-    words = Words(pa.array([t for t, _ in sample], pa.large_string()), ALPHANUMERIC)
-    label = np.array([y for _, y in sample], np.int64)
-    if len(set(label.tolist())) < 2:
+    labels = dict(sample)
+    texts = [[t for t, y in labels.items() if y == label] for label in (0, 1)]
+    if not all(texts):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(2), Chain(np.zeros((2, 2)), 0.0), np.array([0, 0, 0, -30.0]))
-    # Documents sharing their smallest run of words are copies of each other and lend support once.
-    grams, at = words.grams(5)
-    source = np.arange(len(sample))
-    order = np.lexsort((grams, words.text_of[at]))
-    text, least = np.unique(words.text_of[at][order], return_index=True)
-    _, same = np.unique(grams[order][least], return_inverse=True)
-    source[text] = len(sample) + same
-
-    features = token_features(words)
-    toxic = label[words.text_of] == 1
-
-    def support(mask: np.ndarray, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        hashes, of = features[mask].ravel(), np.repeat(source[words.text_of[mask]], len(STEMS))
-        keep = hashes != 0
-        if only is not None:
-            keep &= _find(only, hashes) < len(only)
-        hashes, of = hashes[keep], of[keep].astype(np.uint64)
-        _, once = np.unique(mix(hashes + mix(of)), return_index=True)
-        return np.unique(hashes[once], return_counts=True)
-
-    known, count = support(toxic)
+    known, count, n1 = _support(texts[1])
     known, count = known[count >= MIN_DOCUMENTS], count[count >= MIN_DOCUMENTS]
+    found, clean, n0 = _support(texts[0], known)
     elsewhere = np.zeros(len(known))
-    found, clean = support(~toxic, known)
     elsewhere[np.searchsorted(known, found)] = clean
-    n1, n0 = len(np.unique(source[label == 1])), len(np.unique(source[label == 0]))
     known = known[count / n1 >= MIN_LIFT * (elsewhere + 0.5) / n0]
 
-    ids = _find(known, features)
-    states = (toxic & (ids < len(known)).any(1)).astype(np.float64)
-    first = np.zeros(len(words), bool)
-    first[words.firsts[:-1][words.counts > 0]] = True
-    some = np.isin(words.text_of, np.concatenate([np.flatnonzero(label == y)[: TAGGING_DOCUMENTS // 2] for y in (0, 1)]))
-    tag_ids, tag_states, tag_first, size = ids[some], states[some], first[some], len(known) + 2
+    chosen = [own[: TAGGING_DOCUMENTS // 2] for own in texts]
+    words = Words(pa.array(chosen[0] + chosen[1], pa.large_string()), ALPHANUMERIC)
+    ids, size = _find(known, token_features(words)), len(known) + 2
+    marked = np.flatnonzero((ids < len(known)).any(1))
+    states = np.zeros(len(words))
+    states[marked] = words.text_of[marked] >= len(chosen[0])
 
     def pull(residual: np.ndarray) -> np.ndarray:
         out = np.zeros(size)
-        at = np.flatnonzero((tag_ids < len(known)).any(1))
-        out[: len(known) + 1] = np.bincount(tag_ids[at].ravel(), np.repeat(residual[at], len(STEMS)), len(known) + 1)
+        out[: len(known) + 1] = np.bincount(ids[marked].ravel(), np.repeat(residual[marked], len(STEMS)), len(known) + 1)
         out[-2:] = 0.0, residual.sum()
         return out
 
-    weights, chain = fit(lambda w: w[tag_ids].sum(1) + w[-1], pull, size, tag_states, tag_first)
+    weights, chain = fit(lambda w: w[ids].sum(1) + w[-1], pull, size, states, _first_words(words))
     weights[-2] = 0.0
     model = ToxicityModel(known, weights, chain, np.zeros(4))
-    model.document = logistic(_summary(words, model.tokens(words)), label)
+    summary = np.concatenate([_summary(part, model.tokens(part)) for own in texts for part in _parts(own)])
+    model.document = logistic(summary, np.repeat([0.0, 1.0], [len(own) for own in texts]))
     return model
 
 
