@@ -2,12 +2,13 @@
 
 All stages are narrow (one projection or filter each), so a chain of them
 runs as one pipelined scan stage with no shuffle. Column names are
-parameters with the laptop listing layout as default.
+parameters with the laptop listing layout as default. Stages that drop, repair
+or fill values take an ``Observation`` and count that work in the same pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from offerkit.functions.numbers import (
 )
 from offerkit.functions.specs import with_name_spec
 from offerkit.functions.text import plain_decimal, plain_integer, squash_ws, title_case, utrim
+from offerkit.operators.counters import count_along
 
 NOT_SPECIFIED = "Not Specified"
 
@@ -41,14 +43,22 @@ ACTION_NONE, ACTION_SWAP, ACTION_CLEAR_RAM, ACTION_CLEAR_STORAGE = "none", "swap
 
 # ----------------------------------------------------------------- row drops
 
-def drop_critical_nulls(df: DataFrame, subset: tuple[str, ...] = ("name", "price")) -> DataFrame:
-    """Drop rows where any of ``subset`` is NULL; blank text survives."""
-    return df.dropna(subset=list(subset))
+def _rows_with(condition: Column) -> Column:
+    return F.count(F.when(condition, 1))
 
 
-def clean_price(df: DataFrame, col: str = "price") -> DataFrame:
-    """Parse price text to a double and drop rows whose price does not parse."""
-    return df.withColumn(col, price_value(F.col(col))).where(F.col(col).isNotNull())
+def drop_critical_nulls(
+    df: DataFrame, subset: tuple[str, ...] = ("name", "price"), counts: Observation | None = None
+) -> DataFrame:
+    """Drop rows where any of ``subset`` is NULL; blank text survives. Counts ``dropped_missing``."""
+    missing = F.greatest(F.lit(False), *[F.col(c).isNull() for c in subset])
+    return count_along(df, counts, dropped_missing=_rows_with(missing)).dropna(subset=list(subset))
+
+
+def clean_price(df: DataFrame, col: str = "price", counts: Observation | None = None) -> DataFrame:
+    """Parse price text to a double and drop rows whose price does not parse. Counts ``dropped_price``."""
+    parsed = df.withColumn(col, price_value(F.col(col)))
+    return count_along(parsed, counts, dropped_price=_rows_with(F.col(col).isNull())).where(F.col(col).isNotNull())
 
 
 # ------------------------------------------------------------ value repairs
@@ -66,9 +76,11 @@ def parse_review_count(df: DataFrame, col: str = "reviews_count") -> DataFrame:
     return df.withColumn(col, review_count(F.col(col)))
 
 
-def clean_screen_size(df: DataFrame, col: str = "screen_size", lo: float = 10.0, hi: float = 21.0) -> DataFrame:
-    """Screen-size text to inches, NULL outside ``lo``..``hi``."""
-    return df.withColumn(col, in_range(screen_value(F.col(col)), lo, hi))
+def clean_screen_size(
+    df: DataFrame, col: str = "screen_size", lo: float = 10.0, hi: float = 21.0, counts: Observation | None = None
+) -> DataFrame:
+    """Screen-size text to inches, NULL outside ``lo``..``hi``. Counts ``valid_screens``."""
+    return count_along(df.withColumn(col, in_range(screen_value(F.col(col)), lo, hi)), counts, valid_screens=F.count(col))
 
 
 def normalise_storage_expr(c: Column) -> Column:
@@ -104,14 +116,18 @@ def ram_storage_action(ram: Column, storage: Column, max_ram_gb: float = 128, sm
 
 
 def repair_ram_storage(
-    df: DataFrame, ram: str = "ram", storage: str = "storage", action: str = "action"
+    df: DataFrame, ram: str = "ram", storage: str = "storage", action: str = "action", counts: Observation | None = None
 ) -> DataFrame:
     """Swap or clear RAM and storage values that bled into each other.
 
-    One action column drives both values, so each row is read once.
+    One action column drives both values, so each row is read once. Counts
+    ``swaps`` and ``clears``.
     """
     a = F.col(action)
-    out = df.withColumn(action, ram_storage_action(F.col(ram), F.col(storage)))
+    out = count_along(
+        df.withColumn(action, ram_storage_action(F.col(ram), F.col(storage))), counts,
+        swaps=_rows_with(a == ACTION_SWAP), clears=_rows_with(a.isin(ACTION_CLEAR_RAM, ACTION_CLEAR_STORAGE)),
+    )
     return out.withColumns({
         ram: F.when(a == ACTION_SWAP, utrim(F.col(storage)))
         .when(a == ACTION_CLEAR_RAM, F.lit(None).cast("string"))
@@ -132,14 +148,16 @@ def clear_mirrored_storage(df: DataFrame, ram: str = "ram", storage: str = "stor
     )
 
 
-def backfill_specs(df: DataFrame, name: str = "name", flags: bool = False) -> DataFrame:
+def backfill_specs(df: DataFrame, name: str = "name", flags: bool = False, counts: Observation | None = None) -> DataFrame:
     """Fill NULL specs from the title; present values are never overwritten.
 
     With ``flags`` a boolean ``recovered_<spec>`` column marks each fill.
+    Counts the fills of each spec under the same names.
     """
     specs = ["ram", "storage", "screen_size", "processor", "gpu"]
     for c in specs:
         df = with_name_spec(df, name, c, f"_found_{c}")
+    df = count_along(df, counts, **{f"recovered_{c}": _rows_with(F.col(c).isNull() & F.col(f"_found_{c}").isNotNull()) for c in specs})
     if flags:
         df = df.withColumns({f"recovered_{c}": F.col(c).isNull() & F.col(f"_found_{c}").isNotNull() for c in specs})
     df = df.withColumns({c: F.coalesce(F.col(c), F.col(f"_found_{c}")) for c in specs})

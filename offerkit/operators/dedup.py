@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offerkit.functions.text import utrim
+from offerkit.operators.counters import count_along
 
 UNKNOWN_TOKENS = ("", "nan", "not specified", "__unknown__")
 DEDUP_KEYS = ("brand", "processor", "ram", "storage")
@@ -58,13 +59,15 @@ def dedup_cheapest(
     order: str = "listing_id",
     copy_id: str = "listing_id",
     with_stats: bool = False,
+    counts: Observation | None = None,
 ) -> DataFrame:
     """Lowest-priced row per fully known key; every unknown-key row survives.
 
     ``order`` breaks price ties (any orderable column, such as a struct of
     page positions); ``copy_id`` identifies copies of one row. With
     ``with_stats`` the result carries ``pool`` ('known' or 'unknown') and
-    ``group_rows`` (rows that shared the winner's key).
+    ``group_rows`` (rows that shared the winner's key). Counts
+    ``duplicates_removed``.
     """
     payload = [c for c in df.columns if c not in (price, order)]
     keyed = df.withColumns(key_columns(keys))
@@ -74,6 +77,8 @@ def dedup_cheapest(
     best = F.min(F.struct(F.col(price).alias(price), F.col(order).alias(order), *payload)).alias("best")
     agg = keyed.groupBy(*groups).agg(best, F.count(F.lit(1)).alias("group_rows"))
     is_known = F.col("g_copy").isNull()
+    removed = F.sum(F.when(is_known, F.col("group_rows") - 1).otherwise(0))
+    agg = count_along(agg, counts, duplicates_removed=F.coalesce(removed, F.lit(0)))
     copies = F.when(is_known, F.array(F.col("best"))).otherwise(
         F.array_repeat(F.col("best"), F.col("group_rows").cast("int"))
     )

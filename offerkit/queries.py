@@ -9,7 +9,7 @@ reports, exports and streaming maintenance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.functions import specs
@@ -53,9 +53,9 @@ def cheapest_offer_per_config(spark: SparkSession, d: str) -> DataFrame:
     return kept.select("listing_id", "source", "brand", "processor", "ram", "storage", "price")
 
 
-def dedup_cheapest(spark: SparkSession, d: str) -> DataFrame:
+def dedup_cheapest(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
     rows = cleaning.clean_price(_raw(spark, d).select("listing_id", "source", "brand", "processor", "ram", "storage", "price"))
-    return dedup.dedup_cheapest(rows)
+    return dedup.dedup_cheapest(rows, counts=counts or Observation())
 
 
 def split_recombine(spark: SparkSession, d: str) -> DataFrame:
@@ -198,8 +198,8 @@ def approx_distinct_titles(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------- single stages
 
-def drop_critical_nulls(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.drop_critical_nulls(_raw(spark, d)).select("listing_id", "name", "price", "source")
+def drop_critical_nulls(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
+    return cleaning.drop_critical_nulls(_raw(spark, d), counts=counts or Observation()).select("listing_id", "name", "price", "source")
 
 
 def fill_ratings(spark: SparkSession, d: str) -> DataFrame:
@@ -210,8 +210,8 @@ def parse_review_count(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.parse_review_count(_raw(spark, d)).select("listing_id", "reviews_count")
 
 
-def clean_price(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_price(_raw(spark, d)).select("listing_id", "price")
+def clean_price(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
+    return cleaning.clean_price(_raw(spark, d), counts=counts or Observation()).select("listing_id", "price")
 
 
 def round_price(spark: SparkSession, d: str) -> DataFrame:
@@ -219,8 +219,8 @@ def round_price(spark: SparkSession, d: str) -> DataFrame:
     return rows.select("listing_id", round_half_even_2(F.col("price")).alias("price"))
 
 
-def clean_screen_size(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_screen_size(_raw(spark, d)).select("listing_id", "screen_size")
+def clean_screen_size(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
+    return cleaning.clean_screen_size(_raw(spark, d), counts=counts or Observation()).select("listing_id", "screen_size")
 
 
 def capacity_numbers(spark: SparkSession, d: str) -> DataFrame:
@@ -237,17 +237,17 @@ def normalise_key(spark: SparkSession, d: str) -> DataFrame:
     return out.select("listing_id", "key_brand", "key_processor", "key_ram", "key_storage", "all_known")
 
 
-def repair_ram_storage(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.repair_ram_storage(_raw(spark, d)).select("listing_id", "ram", "storage", "action")
+def repair_ram_storage(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
+    return cleaning.repair_ram_storage(_raw(spark, d), counts=counts or Observation()).select("listing_id", "ram", "storage", "action")
 
 
 def clear_mirrored_storage(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.clear_mirrored_storage(_raw(spark, d)).select("listing_id", "storage", "cleared")
 
 
-def backfill_specs(spark: SparkSession, d: str) -> DataFrame:
+def backfill_specs(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
     raw = cleaning.clean_screen_size(_raw(spark, d))
-    out = cleaning.backfill_specs(raw, flags=True)
+    out = cleaning.backfill_specs(raw, flags=True, counts=counts or Observation())
     filled = sum(F.col(f"recovered_{c}").cast("int") for c in cleaning.SPEC_COLUMNS)
     return out.select("listing_id", "ram", "storage", "screen_size", "processor", "gpu", filled.cast("int").alias("filled"))
 
