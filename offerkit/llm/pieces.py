@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .store import per_batch
 from .words import Words, mix, slices
 
-SLICE, LONGEST_WORD = 1 << 21, 128
+SLICE, LONGEST_WORD = 1 << 19, 128
 #: Bytes of the longest pieces that are drawn; the few longer ones would widen every step.
 LONGEST_PIECE = 14
 #: Weight of a piece that spells a single byte; it is used where no other piece fits.
