@@ -130,18 +130,18 @@ def chain_walk_bounds(runs: DataFrame, chains: DataFrame) -> DataFrame:
     """Per crawl: the first page walked and the first page beyond the plan.
 
     Each page number belongs to the run of the crawl with the greatest
-    first_page not above it; the page is planned when it is within that run's
-    limit. The first unplanned page ends the walk with reason 'limit'.
+    first_page not above it (of several, the latest in the chain); the page is
+    planned when it is within that run's limit. The first unplanned page ends
+    the walk with reason 'limit'. Pages before the root's first are not walked.
     """
-    r = runs.join(chains.select("crawl_id", "root_crawl_id"), "crawl_id")
-    r = r.select("root_crawl_id", "crawl_id", "first_page", page_limit(F.col("max_pages")).alias("n"))
-    w = Window.partitionBy("root_crawl_id").orderBy("first_page", "crawl_id")
+    roots = runs.select(F.col("crawl_id").alias("root_crawl_id"), F.col("first_page").alias("walk_from"))
+    r = runs.join(chains.select("crawl_id", "root_crawl_id", "chain_pos"), "crawl_id").join(roots, "root_crawl_id")
+    r = r.select("root_crawl_id", "crawl_id", "chain_pos", "first_page", "walk_from", page_limit(F.col("max_pages")).alias("n"))
+    w = Window.partitionBy("root_crawl_id").orderBy("first_page", "chain_pos", "crawl_id")
     r = r.withColumn("next_first", F.lead("first_page").over(w))
-    end = F.greatest(F.col("n") + 1, F.col("first_page"))
+    end = F.greatest(F.col("n") + 1, F.col("first_page"), F.col("walk_from"))
     beyond = F.when(F.col("next_first").isNull() | (end < F.col("next_first")), end)
-    roots = runs.select(F.col("crawl_id").alias("root_crawl_id"), F.col("first_page").alias("walk_from"))
-    b = r.groupBy("root_crawl_id").agg(F.min(beyond).alias("walk_end"))
-    return b.join(roots, "root_crawl_id")
+    return r.groupBy("root_crawl_id").agg(F.min(beyond).alias("walk_end"), F.first("walk_from").alias("walk_from"))
 
 
 # ---------------------------------------------------------- card operators

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerkit.functions import specs
 from offerkit.functions.families import processor_family
 from offerkit.functions.numbers import leading_number, round_half_even_2
-from offerkit.operators import brands, cleaning, crawl, dedup, reports
+from offerkit.operators import brands, cleaning, crawl, dedup, products, reports
 from offerkit.operators.ordering import with_global_position
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
@@ -421,22 +421,67 @@ def run_cleaning(spark: SparkSession, d: str) -> DataFrame:
 
 # -------------------------------------------------------------- streams
 
-def stream_cheapest_offers(spark: SparkSession, d: str) -> DataFrame:
-    return streams.cheapest_offers_stream(spark, f"{d.rstrip('/')}/raw_listings.parquet", scratch_path(spark, "stream-offers"))
+# A stream given the ``state`` folder of an earlier run resumes there and reads only new files.
 
+def stream_cheapest_offers(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    return streams.cheapest_offers_stream(spark, f"{d.rstrip('/')}/raw_listings.parquet", state or scratch_path(spark, "stream-offers"))
 
-def stream_clean_listings(spark: SparkSession, d: str) -> DataFrame:
-    return streams.clean_listings_stream(spark, f"{d.rstrip('/')}/raw_listings.parquet", scratch_path(spark, "stream-clean"))
 
+def stream_clean_listings(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    return streams.clean_listings_stream(spark, f"{d.rstrip('/')}/raw_listings.parquet", state or scratch_path(spark, "stream-clean"))
 
-def stream_daily_source_counts(spark: SparkSession, d: str) -> DataFrame:
-    return streams.daily_source_counts_stream(spark, f"{d.rstrip('/')}/raw_listings.parquet", scratch_path(spark, "stream-daily"))
 
+def stream_daily_source_counts(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    return streams.daily_source_counts_stream(spark, f"{d.rstrip('/')}/raw_listings.parquet", state or scratch_path(spark, "stream-daily"))
 
-def stream_ingest_cards(spark: SparkSession, d: str) -> DataFrame:
+
+def stream_ingest_cards(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
     return streams.ingest_cards_stream(
-        spark, f"{d.rstrip('/')}/card_rows.parquet", _runs(spark, d), scratch_path(spark, "stream-cards"))
+        spark, f"{d.rstrip('/')}/card_rows.parquet", _runs(spark, d), state or scratch_path(spark, "stream-cards"))
+
+
+# ---------------------------------------------------------------- products
+
+def _linked(spark: SparkSession, d: str, listings: DataFrame) -> DataFrame:
+    return products.product_link(listings, read_table(spark, d, "shop_sites"))
+
+
+def _offers(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned listings before deduplication, each id once; stored, as several steps read them."""
+    columns = ["listing_id", "source", "scraped_at", "url", "price", *dedup.DEDUP_KEYS]
+    rows = plan.dedup_input(_raw(spark, d)).select(*columns).dropDuplicates(["listing_id"])
+    return store(rows, scratch_path(spark, "offers"))
+
+
+def product_link(spark: SparkSession, d: str) -> DataFrame:
+    """Full page link and shop product code of every raw listing."""
+    return _linked(spark, d, _raw(spark, d)).select("listing_id", "link", "product_code")
+
+
+def stale_listings(spark: SparkSession, d: str, days: int = 30) -> DataFrame:
+    """Products that a shop has stopped showing."""
+    return products.stale_listings(_linked(spark, d, _raw(spark, d).select("listing_id", "source", "url", "scraped_at")), days)
+
+
+def suspect_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Listings whose price is out of all proportion to their processor family."""
+    return products.suspect_prices(_offers(spark, d))
+
+
+def price_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Every price move of every product, without suspect prices."""
+    return products.price_changes(_linked(spark, d, products.without_suspects(_offers(spark, d))))
+
+
+def cheapest_shop(spark: SparkSession, d: str) -> DataFrame:
+    """How often each shop is cheapest, like for like, without suspect prices."""
+    return products.cheapest_shop(products.without_suspects(_offers(spark, d)))
+
 
+def markup_health(spark: SparkSession, d: str) -> DataFrame:
+    """Failed pages, empty pages and missing card fields per shop and day."""
+    pages = read_table(spark, d, "shop_pages").where(F.col("source").isin(*crawl.KNOWN_SHOPS))
+    return products.markup_health(pages, html_cards.extract_cards(pages))
 
 
 # ---------------------------------------------------------- SQL statements

@@ -49,9 +49,8 @@ def parse_body(body: str) -> tuple[list[str], Iterator[list[str]]]:
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for fid, body in zip(ids, bodies):
+        # one body at a time becomes a Python string
+        for fid, body in ((f.as_py(), b.as_py()) for f, b in zip(batch.column("file_id"), batch.column("body"))):
             if body is None:
                 continue
             header, records = parse_body(body)
