@@ -8,6 +8,7 @@ import pytest
 
 from offerkit import queries
 from offerkit.operators import crawl, products
+from offerkit.session import scratch_path
 
 SITES = [("Amazon", "www.amazon.eg"), ("Noon", "www.noon.com"), ("Jumia", "www.jumia.com.eg")]
 
@@ -83,3 +84,11 @@ def test_walk_ignores_pages_before_the_first_and_later_restarts_win(spark):
                                  "crawl_id long, first_page int, max_pages int, resume_of long")
     bounds = crawl.chain_walk_bounds(runs, crawl.crawl_chains(runs)).first()
     assert (bounds.walk_from, bounds.walk_end) == (5, 9)
+
+
+def test_stream_resumes_from_its_state_folder(spark, small):
+    state = scratch_path(spark, "resumed")
+    first = queries.stream_daily_source_counts(spark, small, state).collect()
+    again = queries.stream_daily_source_counts(spark, small, state).collect()
+    assert first and sorted(first) == sorted(again)
+    assert sum(r.listings for r in again) == spark.read.parquet(f"{small}/raw_listings.parquet").count()
