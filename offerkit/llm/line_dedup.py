@@ -5,6 +5,9 @@ its deletion neighbourhood: a key for every way to leave out one word and for
 every place where one could be missing. Two lines share a key exactly if one
 word replaced, added or left out turns one into the other. Such a pair also
 agrees on one half, so only lines that share a half with another line take part.
+
+A short line recurs by chance, so it is compared together with the lines next to
+it: as many as it takes to reach the length of a line that counts on its own.
 All steps are Spark expressions.
 """
 
@@ -15,32 +18,96 @@ from pyspark.sql import functions as F
 
 from .store import if_small, stored
 
-#: Shorter lines recur by chance and stay.
+#: Shorter lines recur by chance and only count together with their neighbours.
 MIN_WORDS = 6
 #: Shorter lines are only matched exactly.
 NEAR_WORDS = 10
 #: Rows of a stored table up to which it is broadcast.
 BROADCAST_ROWS = 300_000
+#: Scripts without spaces between words, and how many of their characters count as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+CHARACTERS = 2
 
 
 def _clean(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\r"))
 
 
-def _n_words() -> Column:
-    """Words of the column ``value``: what stands between single spaces."""
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" "), F.lit(""))) + 1
+def _n_words(value: Column) -> Column:
+    """What stands between single spaces."""
+    return F.octet_length(value) - F.octet_length(F.replace(value, F.lit(" "), F.lit(""))) + 1
+
+
+def _has_words(value: Column, n: int) -> Column:
+    """Whether there are at least ``n`` words; reads no further than those."""
+    return F.octet_length(F.substring_index(value, " ", n - 1)) < F.octet_length(value)
+
+
+def _may_be_unspaced(value: Column) -> Column:
+    """Whether a line has few spaces and could hold enough characters of UNSPACED, of three bytes or more, to be longer than its spaces say."""
+    return (F.octet_length(value) - F.char_length(value) >= 4 * CHARACTERS) & ~_has_words(value, NEAR_WORDS)
+
+
+def _as_words(value: Column) -> Column:
+    """How many words the characters of UNSPACED in a line count as."""
+    return F.floor(F.char_length(F.regexp_replace(value, f"[^{UNSPACED}]+", "")) / CHARACTERS).cast("int")
+
+
+def _has_size(value: Column, n: int) -> Column:
+    """Whether a line is as long as ``n`` words; in scripts without spaces this follows from the characters."""
+    return _has_words(value, n) | (_may_be_unspaced(value) & (_as_words(value) >= n))
+
+
+def _spaced(value: Column) -> Column:
+    """The line with a space after each character of UNSPACED if it has few spaces of its own, so that these characters are its words."""
+    return F.when(_may_be_unspaced(value), F.regexp_replace(value, f"([{UNSPACED}])(?=[^ ])", "$1 ")).otherwise(value)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with enough words: their document and number, text, and two hashes of the text."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).withColumn("value", _clean(F.col("value")))
     # A line of MIN_WORDS words has at least the spaces between them.
-    return lines.where(F.octet_length("value") >= MIN_WORDS).withColumn("n", _n_words()).where(F.col("n") >= MIN_WORDS).select(
-        "doc_id", "line", "value", "n", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"),
+    return lines.where(F.octet_length("value") >= MIN_WORDS).where(_has_size(F.col("value"), MIN_WORDS)).select(
+        "doc_id", "line", "value", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"),
     )
 
 
+def _short_lines(docs: DataFrame) -> DataFrame:
+    """Lines with fewer words, each with two hashes of the stretch of MIN_WORDS words or more that begins with it, and of the one that ends with it.
+
+    Stretches consist of whole lines. Lines without a word are passed over. At
+    the ends of a text there may be only one stretch, or none.
+    """
+    cleaned = F.filter(F.transform(F.split("text", "\n"), lambda x, at: F.struct(at.alias("line"), _clean(x).alias("value"))), lambda x: x["value"] != "")
+
+    def size(value: Column) -> Column:
+        fewer = F.when(_may_be_unspaced(value), F.greatest(_n_words(value), _as_words(value))).otherwise(_n_words(value))
+        return F.when(_has_words(value, MIN_WORDS), MIN_WORDS).otherwise(fewer)
+
+    sized = F.transform("cleaned", lambda x: F.struct(x["line"].alias("line"), x["value"].alias("value"), size(x["value"]).alias("size")))
+
+    def stretch(at: Column, step: int) -> Column:
+        """Length and hashes of the lines from one place on, in one direction."""
+
+        def longer(done: Column, k: Column) -> Column:
+            line = F.get("sized", at + k * step)
+            more = F.struct(
+                (done["size"] + line["size"]).alias("size"), F.xxhash64(done["a"], line["value"]).alias("a"), F.xxhash64(line["value"], done["b"]).alias("b"),
+            )
+            return F.when((done["size"] >= MIN_WORDS) | line.isNull(), done).otherwise(more)
+
+        start = F.struct(F.lit(0).alias("size"), F.lit(step).cast("long").alias("a"), F.lit(step).cast("long").alias("b"))
+        return F.aggregate(F.array(*map(F.lit, range(MIN_WORDS))), start, longer)
+
+    def both(x: Column, at: Column) -> Column:
+        found = F.array(*(F.struct(x["line"].alias("line"), stretch(at, step).alias("of")) for step in (1, -1)))
+        return F.when(x["size"] < MIN_WORDS, found)
+
+    stretches = F.flatten(F.filter(F.transform("sized", both), lambda x: x.isNotNull()))
+    lines = docs.select("doc_id", cleaned.alias("cleaned")).select("doc_id", sized.alias("sized")).select("doc_id", F.explode(stretches).alias("x"))
+    return lines.where(F.col("x.of.size") >= MIN_WORDS).select("doc_id", "x.line", F.col("x.of.a").alias("a"), F.col("x.of.b").alias("b"))
+
+
 def _part(words: Column) -> Column:
     """The first words of ``value``, or the last ones if the number is negative."""
     return F.call_function("substring_index", F.col("value"), F.lit(" "), words.cast("int"))
@@ -83,7 +150,8 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     candidates = texts.join(if_small(places, BROADCAST_ROWS), "doc_id").select(
         "doc_id", F.explode("lines").alias("line"), F.split("text", "\n").alias("all")
     ).select("doc_id", "line", _clean(F.element_at("all", F.col("line") + 1)).alias("value"))
-    candidates = stored(candidates.withColumn("n", _n_words()), "candidate-lines")
+    candidates = candidates.withColumn("value", _spaced(F.col("value")))
+    candidates = stored(candidates.withColumn("n", _n_words(F.col("value"))), "candidate-lines")
     keys = stored(candidates.select(F.struct("doc_id", "line").alias("at"), F.explode(_neighbourhood()).alias("key")), "line-keys")
     earliest = keys.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").select("key", "first")
     earliest = stored(earliest, "shared-keys")
@@ -96,15 +164,19 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): numbers from 0 of the lines to remove from each document that has any."""
     texts = docs.select("doc_id", "text").where("text IS NOT NULL AND doc_id IS NOT NULL")
-    near = F.when(F.col("n") >= NEAR_WORDS, F.array(*_halves()))
-    seen = _lines(texts).select("a", "b", F.struct("doc_id", "line", near.alias("halves")).alias("at"))
+    near = F.when(F.col("near"), F.array(*_halves()))
+    long = _lines(texts).withColumn("near", _has_size(F.col("value"), NEAR_WORDS)).withColumn("value", _spaced(F.col("value")))
+    long = long.withColumn("n", _n_words(F.col("value"))).withColumn("halves", near)
+    short = _short_lines(texts).withColumn("halves", F.lit(None).cast("array<bigint>"))
+    seen = long.select("doc_id", "line", "a", "b", "halves").unionByName(short).select("a", "b", F.struct("doc_id", "line", "halves").alias("at"))
     distinct = seen.groupBy("a", "b").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct.select("a", "b", "first.*", "n"), "distinct-lines")
     near = near_repeats(texts, distinct).withColumn("near", F.lit(True))
     # Lines that occur once and have no near repeat need no further look.
     repeats = distinct.drop("halves").join(near, ["doc_id", "line"], "left").where("n > 1 OR near")
     repeats = stored(repeats.select("a", "b", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near")), "repeats")
-    again = _lines(texts).drop("value", "n").join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
+    every = _lines(texts).drop("value").unionByName(_short_lines(texts))
+    again = every.join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -113,8 +185,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     A line goes if an earlier one, by doc_id and then by place, is the same but
     for blanks at its ends, or differs in one word and both have NEAR_WORDS or
-    more. Words are what stands between single spaces. Earlier
-    lines count even if they go themselves. Lines under MIN_WORDS words stay, as
+    more. Words are what stands between single spaces; in scripts without
+    spaces, CHARACTERS characters count as one, and near repeats differ in one
+    character. A line under MIN_WORDS words goes if it and the lines after or
+    before it, up to that length, repeat an earlier stretch of lines exactly.
+    Earlier lines count even if they go themselves. Lines without a word stay, as
     do null and empty texts and rows without an id. An id stands for one text.
     """
     found = stored(repeated_lines(docs).toDF("_id", "_lines"), "removed-lines")

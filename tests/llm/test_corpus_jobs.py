@@ -96,6 +96,21 @@ def test_repeated_lines(docs, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_copies_leave_no_short_lines(spark):
+    rng = random.Random(11)
+    text = "\n".join(["Title", sentence(rng, 12), "", "Yes.", "No.", sentence(rng, 9), "The end"])
+    texts = [text, text, "Yes.\n" + sentence(rng, 8) + "\nThe end", "Title"]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {0: text, 1: "", 2: texts[2], 3: "Title"}
+
+
+def test_repeated_lines_without_spaces(spark):
+    first, other = "河边的石头在清晨的光线里显得格外安静而明亮", "图书馆的窗户朝着冬天的花园"
+    texts = [first, f"{first}\n{other}", first.replace("清", "早"), "安静", "安静"]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {0: first, 1: other, 2: "", 3: "安静", 4: "安静"}
+
+
 def one_edit(a: list[str], b: list[str]) -> bool:
     """Equal but for one word replaced, added or left out."""
     short, long = sorted((a, b), key=len)
