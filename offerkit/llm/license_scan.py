@@ -38,7 +38,8 @@ RESTRICTION = {
 }
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_EXPRESSION = re.compile(r"SPDX-License-Identifier[\s:]+([^\r\n]{1,400})", re.IGNORECASE)
+#: An expression ends with its line, or where the next tag begins.
+_EXPRESSION = re.compile(r"SPDX-License-Identifier[\s:]+((?:(?!SPDX-License-Identifier)[^\r\n])+)", re.IGNORECASE)
 _PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
@@ -63,11 +64,13 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         if sign == "with":
             values.append((left[0], left[1] / 2))
         else:
-            values.append((left[0] | right[0], (min if sign == "or" else max)(left[1], right[1])))
+            fewer, more = sorted((left[0], right[0]), key=len)
+            more |= fewer
+            values.append((more, (min if sign == "or" else max)(left[1], right[1])))
 
     wants_value = True
-    for part in _PART.findall(expression):
-        name = part.lower()
+    for part in _PART.finditer(expression):
+        name = part[0].lower()
         if name == "(" and wants_value:
             waiting.append(name)
         elif name == ")" and not wants_value and "(" in waiting:

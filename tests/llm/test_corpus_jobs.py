@@ -219,6 +219,15 @@ def test_license_expressions():
     assert license_scan.evaluate("(MIT OR") is None and license_scan.evaluate("") is None
 
 
+def test_long_license_expressions_are_read_to_their_end():
+    names = [f"LicenseRef-part-{k}" for k in range(100)]
+    expression = f"({' AND '.join(names)}) AND AGPL-3.0"
+    *_, labels, score, expressions = license_scan.scan_text(f"/* SPDX-License-Identifier: {expression}\n*/", license_scan._automaton())
+    assert (set(labels.split(",")), score, expressions) == ({*map(str.lower, names), "agpl-3.0"}, 0.8, [expression])
+    bundle = f"/* SPDX-License-Identifier: MIT */ {'x=1;' * 200} /* SPDX-License-Identifier: ISC */"
+    assert license_scan.scan_text(bundle, license_scan._automaton())[5] == "isc,mit"
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     chain, scores = Chain(rng.normal(size=(2, 2)), 0.4), rng.normal(size=9)
