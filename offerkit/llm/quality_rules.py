@@ -1,9 +1,10 @@
 """Rule-based quality checks: repetition counts and distance from ordinary text.
 
 Ordinary text is learned from the whole corpus: for each language, the mix of
-character classes and of its most common short words. A document is kept if its
+character classes and of its most common words. A document is kept if its
 own mixes are close to those of at least one language, by Jensen-Shannon
-distance. Documents with few words are not judged by distance.
+distance. Documents with few words are not judged by distance, nor are those in
+a language of which the corpus has too little to learn from.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from .store import per_batch, stored
 from .words import VISIBLE, Words, mix, slices
 
 SYMBOLS = b"#*$%&|<>"
-#: Common words are looked for among words of at most this many bytes; languages' frequent words are short.
-SHORT_WORD, COMMON_WORDS = 6, 50
-#: A language is a reference if it has at least this share of all labelled words; that bounds their number.
-LANGUAGE_SHARE = 0.002
+COMMON_WORDS = 50
+#: A language is a reference if its documents have at least this many words together.
+LANGUAGE_WORDS = 1000
+#: Counts of common words that are held at once.
+CELLS = 1 << 20
 MIN_WORDS, MAX_DISTANCE = 40, 0.35
 #: Character classes: other, blank, small letter, capital, digit, punctuation, symbol, non-ASCII.
 _CLASS = np.zeros(256, np.int64)
@@ -46,10 +48,11 @@ class References:
     classes: np.ndarray
     common: np.ndarray  # hashes of all languages' common words, sorted
     words: np.ndarray
+    languages: list[str]
 
 
 def learn_references(docs: DataFrame) -> References:
-    """Count classes and short words of every document with a language, and keep each language's most common words."""
+    """Count classes and words of every document with a language, and keep each language's most common words."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,10 +60,9 @@ def learn_references(docs: DataFrame) -> References:
                 words = Words(part.column("text"), exact_case=True)
                 lang, names = np.unique(np.array(part.column("lang").to_pylist(), object).astype(str), return_inverse=True)[::-1]
                 classes = _class_counts(words)
-                short = np.flatnonzero(words.ends - words.starts <= SHORT_WORD)
                 for k, name in enumerate(names):
                     mine = lang == k
-                    seen, count = np.unique(words.hashes[short[mine[words.text_of[short]]]], return_counts=True)
+                    seen, count = np.unique(words.hashes[mine[words.text_of]], return_counts=True)
                     totals = [*classes[mine].sum(0), words.counts[mine].sum()]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([name] * (len(seen) + len(totals))), pa.array([False] * len(seen) + [True] * len(totals)),
@@ -75,8 +77,7 @@ def learn_references(docs: DataFrame) -> References:
     rows: dict[str, dict[int, int]] = {}
     for r in counts.where("total").toLocalIterator():
         rows.setdefault(r.lang, {})[r.key] = r["count"]
-    all_words = sum(t[CLASSES] for t in rows.values())
-    kept = sorted(lang for lang, t in rows.items() if t[CLASSES] > 0 and t[CLASSES] >= LANGUAGE_SHARE * all_words)
+    kept = sorted(lang for lang, t in rows.items() if t[CLASSES] >= LANGUAGE_WORDS)
     top = (
         counts.where(~F.col("total") & F.col("lang").isin(kept)).withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= COMMON_WORDS).collect()
@@ -87,7 +88,7 @@ def learn_references(docs: DataFrame) -> References:
         share[kept.index(r.lang), np.searchsorted(common, np.int64(r.key).view(np.uint64))] = r["count"] / rows[r.lang][CLASSES]
     share[:, -1] = 1 - share.sum(1)
     classes = np.array([[rows[lang][k] for k in range(CLASSES)] for lang in kept], float).reshape(-1, CLASSES)
-    return References(classes / np.maximum(classes.sum(1, keepdims=True), 1), common, np.maximum(share, 0))
+    return References(classes / np.maximum(classes.sum(1, keepdims=True), 1), common, np.maximum(share, 0), kept)
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -107,14 +108,25 @@ def nearest(words: Words, references: References) -> tuple[np.ndarray, np.ndarra
     classes = _class_counts(words).astype(float)
     classes /= np.maximum(classes.sum(1, keepdims=True), 1)
     width = len(references.common) + 1
-    short = np.flatnonzero(words.ends - words.starts <= SHORT_WORD)
-    place = np.minimum(np.searchsorted(references.common, words.hashes[short]), width - 2) if width > 1 else short[:0]
-    known = references.common[place] == words.hashes[short] if width > 1 else np.zeros(0, bool)
-    mixes = np.bincount(words.text_of[short[: len(known)][known]] * width + place[known], minlength=len(words.counts) * width).reshape(-1, width).astype(float)
-    mixes[:, -1] = words.counts - mixes.sum(1)
-    mixes /= np.maximum(words.counts, 1)[:, None]
+    place = np.minimum(np.searchsorted(references.common, words.hashes), width - 2)
+    known = np.flatnonzero(references.common[place] == words.hashes)
+    place, text_of = place[known], words.text_of[known]
     by_class = np.stack([distance(classes, q) for q in references.classes], 1)
-    by_word = np.stack([distance(mixes, q) for q in references.words], 1)
+    by_word = np.zeros_like(by_class)
+    own = [np.flatnonzero(q) for q in references.words]
+    rows = max(1, CELLS // width)
+    for a in range(0, len(words.counts), rows):
+        count = words.counts[a : a + rows]
+        here = slice(*np.searchsorted(text_of, [a, a + rows]))
+        mixes = np.bincount((text_of[here] - a) * width + place[here], minlength=len(count) * width).reshape(-1, width).astype(float)
+        mixes[:, -1] = count - mixes.sum(1)
+        mixes /= np.maximum(count, 1)[:, None]
+        total = mixes.sum(1)
+        for k, columns in enumerate(own):
+            # Words that are common only in other languages count alike, so their sum will do.
+            mine = mixes[:, columns]
+            rest = np.maximum(total - mine.sum(1), 0)
+            by_word[a : a + rows, k] = distance(np.column_stack([mine, rest]), np.append(references.words[k, columns], 0))
     best = (by_class + by_word).argmin(1)
     row = np.arange(len(best))
     return by_class[row, best], by_word[row, best]
@@ -145,10 +157,11 @@ def quality_rules(docs: DataFrame, min_words: int = MIN_WORDS, max_distance: flo
     """Counts, rule results and distances for every document.
 
     Null, empty and blank texts have counts of 0 and fail the length rule.
-    Without any document that has a language there is no reference, and only
-    the counting rules decide. Repeated rows give repeated results.
+    Only the counting rules decide on documents whose language has no reference,
+    and on all documents if no language has one. Repeated rows give repeated results.
     """
     references = learn_references(docs)
+    comparable = F.col("lang").isNull() | F.col("lang").isin(references.languages)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_symbol, starts_char = np.isin(np.arange(256), list(SYMBOLS)), (np.arange(256) & 0xC0) != 0x80
@@ -162,14 +175,15 @@ def quality_rules(docs: DataFrame, min_words: int = MIN_WORDS, max_distance: flo
                 repeats = repeated_words(words)
                 by_class, by_word = nearest(words, references)
                 failed = (words.counts < 10) | (100 * repeats > 20 * words.counts)
-                strange = (words.counts >= min_words) & ((by_class + by_word) / 2 > max_distance)
+                judged = part.column("judged").to_numpy(zero_copy_only=False) & (words.counts >= min_words)
+                strange = judged & ((by_class + by_word) / 2 > max_distance)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in (words.counts, total((starts_char & VISIBLE)[words.data]), total(is_symbol[words.data]))),
                     pa.array([repeated_lines(t.as_py()) for t in part.column("text")], pa.int64()), pa.array(repeats.astype(np.int64)),
                     pa.array(failed), pa.array(~failed & ~strange), pa.array(by_class), pa.array(by_word),
                 ], NAMES)
 
-    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), task, RESULT)
+    return per_batch(docs.select(F.col("doc_id").cast("long"), "text", comparable.alias("judged")), task, RESULT)
 
 
 RESULT = (

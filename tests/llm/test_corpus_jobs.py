@@ -205,6 +205,16 @@ def test_quality_rule_counts(docs, nothing):
     assert quality_rules.quality_rules(nothing).count() == 0
 
 
+def test_rare_languages_are_not_judged_by_others(spark):
+    rng = random.Random(13)
+    greek = str.maketrans("abcdefghiklmnoprstuvwxyz", "αβκδεφγηικλμνοπρστυβωξψζ")
+    rows = [(i, sentence(rng, 3000), "en") for i in range(400)]
+    rows += [(1000 + i, sentence(rng, 60).translate(greek), "el") for i in range(30)]
+    rows += [(2000, sentence(rng, 60).translate(greek).upper(), "xx"), (2001, "#$% " * 7 + " ".join(f"{k}#&|" for k in range(60)), None)]
+    got = {r.doc_id: r.kept for r in quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [i for i, kept in got.items() if not kept] == [2001]
+
+
 def test_licenses(docs, nothing):
     got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     notice = got[16]
