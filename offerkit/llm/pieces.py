@@ -25,8 +25,6 @@ from .store import per_batch
 from .words import Words, mix, slices
 
 SLICE, LONGEST_WORD = 1 << 19, 128
-#: Bytes of the longest pieces that are drawn; the few longer ones would widen every step.
-LONGEST_PIECE = 14
 #: Weight of a piece that spells a single byte; it is used where no other piece fits.
 BYTE_WEIGHT = 1e-9
 _SPACE, _BREAK = 0x20, 0x0A
@@ -40,7 +38,7 @@ class Vocabulary:
     hashes: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
-    longest: int
+    lengths: list[int]
     bytes_ids: np.ndarray
 
     @staticmethod
@@ -64,7 +62,7 @@ class Vocabulary:
                 own = b""
             else:
                 own = piece.replace("▁", " ").encode()
-                if len(own) <= LONGEST_PIECE and b" " not in own[1:] and b"\n" not in own:
+                if b" " not in own.lstrip(b" ") and b"\n" not in own:
                     usable.setdefault(own, i)
             spelled.append(own)
         if (bytes_ids < 0).any():
@@ -73,7 +71,7 @@ class Vocabulary:
         hashes, ids = words.span_hash(words.offsets[:-1], words.offsets[1:]), np.array(list(usable.values()), np.int32)
         order = np.argsort(hashes)
         rank = np.argsort(np.argsort([-model.get_score(int(i)) for i in ids], kind="stable"))
-        return Vocabulary(spelled, hashes[order], ids[order], (1.0 / (rank + 2.0) ** smoothing)[order], max(map(len, usable)), bytes_ids)
+        return Vocabulary(spelled, hashes[order], ids[order], (1.0 / (rank + 2.0) ** smoothing)[order], sorted(set(map(len, usable))), bytes_ids)
 
     def index(self) -> np.ndarray:
         """Where the hashes with each leading 20 bits begin in the lookup."""
@@ -94,13 +92,14 @@ class Vocabulary:
 
 
 def _units(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of the stretches that pieces don't cross: words with the space before them, and line breaks.
+    """Begin and end of the stretches that pieces don't cross: words with the spaces before them, and line breaks.
 
     Stretches over LONGEST_WORD bytes are cut between characters.
     """
     data, n = words.data, len(words.data)
     cut = np.zeros(n + 1, bool)
-    cut[:-1] = (data == _SPACE) | (data == _BREAK)
+    space = data == _SPACE
+    cut[:-1] = (space & ~np.append(False, space)[:n]) | (data == _BREAK)
     cut[1:] |= np.append(data == _BREAK, False)[:n]
     cut[words.offsets] = True
     begin = np.flatnonzero(cut[:-1])
@@ -129,15 +128,22 @@ def segment(words: Words, keys: np.ndarray, vocabulary: Vocabulary, seed: int, i
     # Cells lie step by step, so those of one step are the words still running, in their order.
     running = np.searchsorted(-size, -np.arange(int(size[0])))
     base = np.cumsum(running) - running
-    total, width = int(running.sum()), vocabulary.longest
+    total = int(running.sum())
     step = np.repeat(np.arange(len(running)), running)
     stop = first[np.arange(total) - base[step]] + step + 1
+    found = []
+    for length in vocabulary.lengths:
+        if length <= len(base):
+            skip = int(base[length - 1])
+            hit, place = vocabulary.find(words.span_hash(stop[skip:] - length, stop[skip:]), index)
+            if len(hit):
+                found.append((length, skip + hit, place))
+    # Only slices that hold a long piece need room for it.
+    width = max((length for length, _, _ in found), default=1)
     weight, ids = np.zeros((total, width), np.float32), np.zeros((total, width), np.int32)
-    for length in range(1, width + 1):
-        skip = int(base[length - 1]) if length <= len(base) else total
-        hit, place = vocabulary.find(words.span_hash(stop[skip:] - length, stop[skip:]), index)
-        weight[skip + hit, length - 1] = vocabulary.weights[place]
-        ids[skip + hit, length - 1] = vocabulary.ids[place]
+    for length, hit, place in found:
+        weight[hit, length - 1] = vocabulary.weights[place]
+        ids[hit, length - 1] = vocabulary.ids[place]
     alone = np.flatnonzero(weight[:, 0] == 0)
     weight[alone, 0], ids[alone, 0] = BYTE_WEIGHT, vocabulary.bytes_ids[words.data[stop[alone] - 1]]
 

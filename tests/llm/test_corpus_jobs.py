@@ -176,6 +176,17 @@ def test_pieces_are_drawn_in_proportion():
     assert all(abs(seen[s] / n - w / total) < 0.01 for s, w in every.items())
 
 
+def test_long_pieces_and_runs_of_spaces_are_drawn():
+    vocabulary, n = load_vocabulary(), 2000
+    from offerkit.llm.words import Words
+
+    for text in (" implementation", " responsibility", " который", "x\n        return"):
+        ids, count = pieces.segment(Words(pa.array([text] * n, pa.large_string()), exact_case=True), np.arange(n), vocabulary, 0, vocabulary.index())
+        drawn = {vocabulary.spelled[i] for i in ids}
+        assert (b"        " if "return" in text else text.encode()) in drawn
+        assert all(vocabulary.decode(x) == text for x in np.split(ids, np.cumsum(count)[:-1]))
+
+
 def test_shards(docs, nothing):
     rows = sharding.shard_plan(docs, 5).collect()
     slots = defaultdict(list)
