@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerkit.sources.tables import table_path
 
-from . import decontamination, language_id, license_scan, line_dedup, near_dedup, pieces, quality_model, quality_rules, sharding, toxicity
+from . import (
+    collocations, decontamination, language_id, license_scan, line_dedup, manifest, mixing, near_dedup, pieces, quality_model, quality_rules,
+    sharding, toxicity,
+)
+from .store import fold
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -70,3 +75,23 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is, judged line by line."""
     return quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest tree over all documents, and a trial of its proofs: half of the documents arrive without their line breaks."""
+    damaged = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    siblings = F.replace(F.array_join("proof", ""), F.lit(manifest.SELF), F.lit(""))
+    return manifest.manifest(table(spark, folder, "documents"), damaged).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in training order, with how much of each the mix of sources takes."""
+    return mixing.mix(table(spark, folder, "documents"))
