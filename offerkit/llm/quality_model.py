@@ -29,6 +29,9 @@ _CLASSES = {
     "marks": b".,;:()[]{}\"'/\\-_=+~^`@",
 }
 
+#: Fourteen measures of a line, of the one before and of the one after, and a constant.
+N_FEATURES = 3 * 14 + 1
+
 
 class Lines:
     """Lines with at least one word, of a slice of texts: their text, word count and features."""
@@ -45,7 +48,7 @@ class Lines:
         self.text_of, self.size = words.text_of[at], ends - at
         self.first = np.append(True, self.text_of[1:] != self.text_of[:-1])[: len(at)]
         if not len(at):
-            self.features = np.zeros((0, 1))
+            self.features = np.zeros((0, N_FEATURES))
             return
         begin, end = words.starts[at], words.ends[ends - 1]
         columns = []
@@ -93,13 +96,12 @@ def train(sample: list[tuple[str, int]]) -> QualityModel:
     """Learn from (text, label) pairs. Lines begin with their document's label; bad documents may keep good lines."""
     lines = Lines(pa.array([t for t, _ in sample], pa.large_string()))
     label = np.array([y for _, y in sample], np.float64)
-    size = lines.features.shape[1]
-    if len(set(label.tolist())) < 2 or size == 1:
+    if len(set(label.tolist())) < 2 or not len(lines.first):
         only = 30.0 if len(label) and label.mean() > 0.5 else 0.0
-        return QualityModel(np.zeros(3 * 14 + 1), Chain(np.zeros((2, 2)), 0.0), np.array([0.0, 0.0, 0.0, only]))
+        return QualityModel(np.zeros(N_FEATURES), Chain(np.zeros((2, 2)), 0.0), np.array([0.0, 0.0, 0.0, only]))
     states = label[lines.text_of]
     for _ in range(2):
-        weights, chain = fit(lambda w: lines.features @ w, lambda r: r @ lines.features, size, states, lines.first)
+        weights, chain = fit(lambda w: lines.features @ w, lambda r: r @ lines.features, N_FEATURES, states, lines.first)
         model = QualityModel(weights, chain, np.zeros(4))
         good = model.lines(lines)
         states = np.where(label[lines.text_of] == 1, 1.0, good > 0.5)

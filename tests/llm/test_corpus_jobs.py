@@ -288,3 +288,25 @@ def test_models_on_held_out_texts(spark, docs, nothing):
     predicted = {r.doc_id: r.lang_pred for r in language_id.languages(docs).collect()}
     assert predicted[2] == predicted[3] == predicted[4] == "und"
     assert toxicity.toxicity_scores(nothing, table).count() == quality_model.quality_scores(nothing, table).count() == language_id.languages(nothing).count() == 0
+
+
+def test_slices_without_words(spark):
+    """A text that fills a slice of its own, followed by slices in which no text has a word."""
+    rng = random.Random(21)
+    long = "\n".join(sentence(rng, 40) for _ in range(3500))
+    assert len(long) > 1 << 20
+    texts = [long, None, "", " \n\t ", long, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "CAST(NULL AS STRING) lang").coalesce(1).cache()
+    sample = [(sentence(rng, 30).upper() if k % 2 else sentence(rng, 30), k % 2) for k in range(40)]
+    labelled = spark.createDataFrame([(k, t, y, y) for k, (t, y) in enumerate(sample)], "doc_id long, text string, toxic int, quality int")
+    benchmark = spark.createDataFrame([("a", long[:400])], "item_id string, text string")
+    vocabulary = load_vocabulary()
+    jobs = {
+        "toxicity": toxicity.drop_toxic(docs, toxicity.fit_toxicity(labelled, labelled)),
+        "quality": quality_model.score_quality(docs, quality_model.fit_quality(labelled, labelled)),
+        "languages": language_id.languages(docs), "licences": license_scan.scan_licenses(docs), "rules": quality_rules.quality_rules(docs),
+        "benchmark": decontamination.find_overlaps(docs, benchmark), "pieces": pieces.encode(docs, vocabulary),
+        "copies": near_dedup.near_duplicates(docs), "lines": line_dedup.dedup_lines(docs), "shards": sharding.shard_plan(docs),
+    }
+    for name, job in jobs.items():
+        assert {r.doc_id for r in job.select("doc_id").collect()} >= ({1, 2, 3, 5} if name == "toxicity" else set(range(6))), name
