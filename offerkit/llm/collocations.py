@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from offerkit.operators.ordering import with_global_position
+
 from .store import per_batch, stored
 from .words import Words, mix, slices
 
@@ -162,18 +164,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def _scan(texts: DataFrame, ids: np.ndarray, keys: np.ndarray, whole: bool) -> DataFrame:
-    """One pass over the texts with one trie: (id, n) of its phrases, and (id, next, n) of phrases that go on with a word.
+def _scan(texts: DataFrame, keys: np.ndarray, first: int, whole: bool) -> DataFrame:
+    """One pass over the texts with one trie of the phrases numbered from ``first``.
 
-    If the trie is ``whole``, with all frequent phrases of its length, a longer
-    phrase is only nominated where its last words are frequent too.
+    Gives (number, n) of its phrases, and (number, next, n) of phrases that go
+    on with a word, where ``next`` is the word's key. If the trie is ``whole``,
+    with all frequent phrases of its length, a longer phrase is only nominated
+    where its last words are frequent too, and ``next`` is the number of these:
+    small numbers take half the room of keys in a shuffle.
     """
     trie = Trie(keys)
     longer = trie.length < LONGEST
 
-    def rows(ids: np.ndarray, following: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
-        following = pa.nulls(len(ids), pa.int64()) if following is None else pa.array(following.view(np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(ids), following, pa.array(n.astype(np.int64))], ["id", "next", "n"])
+    def rows(row: np.ndarray, following: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
+        following = pa.nulls(len(row), pa.int64()) if following is None else pa.array(following.view(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(row + first), following, pa.array(n.astype(np.int64))], ["number", "next", "n"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(trie.phrases, np.int64)
@@ -181,8 +186,8 @@ def _scan(texts: DataFrame, ids: np.ndarray, keys: np.ndarray, whole: bool) -> D
 
         def merged() -> tuple[np.ndarray, ...]:
             both, row, word, n = (np.concatenate(x) for x in zip(*held, strict=True))
-            unique, first, of = np.unique(both, return_index=True, return_inverse=True)
-            return unique, row[first], word[first], np.bincount(of, n, len(unique)).astype(np.int64)
+            unique, one, of = np.unique(both, return_index=True, return_inverse=True)
+            return unique, row[one], word[one], np.bincount(of, n, len(unique)).astype(np.int64)
 
         for batch in batches:
             for part in slices(batch):
@@ -195,21 +200,21 @@ def _scan(texts: DataFrame, ids: np.ndarray, keys: np.ndarray, whole: bool) -> D
                 at = at[follows[at + trie.length - 1]]
                 if whole:
                     at = at[row[at + 1] >= 0]
-                word = words[at + trie.length]
-                both, first, n = np.unique(mix(word + row[at].astype(np.uint64) * _STEP), return_index=True, return_counts=True)
-                held.append((both, row[at][first], word[first], n))
+                word = (row[at + 1] + first).astype(np.uint64) if whole else words[at + trie.length]
+                both, one, n = np.unique(mix(word + row[at].astype(np.uint64) * _STEP), return_index=True, return_counts=True)
+                held.append((both, row[at][one], word[one], n))
                 if sum(len(x[0]) for x in held) > HELD:
                     held = [merged()]
                     if len(held[0][0]) > HELD // 2:
                         _, at, word, n = held.pop()
-                        yield rows(ids[at], word, n)
+                        yield rows(at, word, n)
         if held:
             _, at, word, n = merged()
-            yield rows(ids[at], word, n)
+            yield rows(at, word, n)
         seen = np.flatnonzero(total)
-        yield rows(ids[seen], None, total[seen])
+        yield rows(seen, None, total[seen])
 
-    return per_batch(texts, task, "id long, next long, n long")
+    return per_batch(texts, task, "number long, next long, n long")
 
 
 def frequent_phrases(texts: DataFrame, words: DataFrame, min_count: int = MIN_COUNT, trie_phrases: int = TRIE_PHRASES) -> list[DataFrame]:
@@ -220,27 +225,28 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, min_count: int = MIN_CO
     level = words.select(F.col("key").alias("id"), "lang", F.col("word").alias("phrase"), F.array("key").alias("keys"))
     levels = []
     while True:
+        level = stored(with_global_position(level, ["id"], "number"), "phrases")
         size = level.count()
-        tries = max(1, -(-size // trie_phrases))
-        found = None
-        for k in range(tries):
-            block = level.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == k).select("id", "keys").toArrow() if size else None
-            if not block:
-                break
-            ids = block.column("id").to_numpy()
-            keys = block.column("keys").combine_chunks().flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(ids), -1)
-            scan = _scan(texts, ids, keys, tries == 1)
-            found = scan if found is None else found.unionByName(scan)
-        if found is None:
+        if not size:
             return levels
-        found = stored(found.groupBy("id", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-counts")
-        levels.append(level.join(found.where("next IS NULL").select("id", "n"), "id"))
+        whole, scans = size <= trie_phrases, []
+        for first in range(1, size + 1, trie_phrases):
+            block = level.where(F.col("number").between(first, first + trie_phrases - 1)).select("number", "keys").toArrow().sort_by("number")
+            keys = block.column("keys").combine_chunks().flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            scans.append(_scan(texts, keys.reshape(block.num_rows, -1), first, whole))
+        found = reduce(DataFrame.unionByName, scans).groupBy("number", "next").agg(F.sum("n").alias("n"))
+        found = stored(found.where(F.col("n") >= min_count), "phrase-counts")
+        levels.append(level.join(found.where("next IS NULL").select("number", "n"), "number").drop("number"))
         if len(levels) == LONGEST:
             return levels
-        longer = found.where("next IS NOT NULL").select("id", "next").join(level, "id").join(words.select(F.col("key").alias("next"), "word"), "next")
-        level = stored(longer.select(
-            F.xxhash64("id", "next").alias("id"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.concat("keys", F.array("next")).alias("keys"),
-        ), "phrases")
+        longer = found.where("next IS NOT NULL").select("number", "next").join(level, "number")
+        if whole:
+            longer = longer.join(level.select(F.col("number").alias("next"), F.element_at("keys", -1).alias("key")), "next")
+        else:
+            longer = longer.withColumn("key", F.col("next"))
+        level = longer.join(words.select("key", "word"), "key").select(
+            F.xxhash64("id", "key").alias("id"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.concat("keys", F.array("key")).alias("keys"),
+        )
 
 
 def phrase_id(first: int, last: int) -> Column:
