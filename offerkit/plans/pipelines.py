@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerkit.functions.numbers import utc_date
-from offerkit.operators import brands, cleaning, dedup, reports
+from offerkit.operators import brands, cleaning, crawl, dedup, reports
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
 from offerkit.sources import csv_files
@@ -51,6 +51,19 @@ def clean_and_report(raw: DataFrame, out_dir: str) -> DataFrame:
     return clean
 
 
+def write_merged_csv(merged: DataFrame, sites: DataFrame, path: str) -> DataFrame:
+    """Write the merged raw listings as the one CSV file the cleaner starts from; report listings per shop and in total.
+
+    The file has the raw columns in merge order. Shops without listings are
+    reported with 0.
+    """
+    csv_files.write_single_csv(merged, crawl.RAW_COLUMNS, path, order=["merge_pos"])
+    counts = merged.groupBy("source").agg(F.count(F.lit(1)).alias("products"))
+    total = F.sum("products").over(Window.partitionBy(F.lit(1)))  # one row per shop
+    return sites.select("source").join(counts, "source", "left").select("source", F.coalesce("products", F.lit(0)).alias("products")).select(
+        "source", "products", total.alias("total_products"))
+
+
 def ingest_and_clean_tables(
     pages: DataFrame, runs: DataFrame, sites: DataFrame, aliases: DataFrame, out_dir: str
 ) -> DataFrame:

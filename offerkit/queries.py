@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerkit.functions import specs
 from offerkit.functions.families import processor_family
 from offerkit.functions.numbers import leading_number, round_half_even_2
-from offerkit.operators import brands, cleaning, crawl, dedup, products, reports
+from offerkit.operators import brands, cleaning, comparison, crawl, dedup, products, reports
 from offerkit.operators.ordering import with_global_position
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
@@ -27,6 +27,7 @@ from offerkit.plans.pipelines import (
     run_cleaning_files,
     upsert_by_day,
     write_clean_csv,
+    write_merged_csv,
 )
 from offerkit.session import scratch_path
 from offerkit.sources import csv_files, html_cards
@@ -373,6 +374,11 @@ def union_sources(spark: SparkSession, d: str) -> DataFrame:
     return store(out, scratch_path(spark, "merged-raw"))
 
 
+def merge_report(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write all shops' scraped listings as one raw CSV file (at ``path``) and report listings per shop and in total."""
+    return write_merged_csv(union_sources(spark, d), read_table(spark, d, "shop_sites"), path or scratch_path(spark, "merged-csv") + "/all_listings.csv")
+
+
 def preview_listings(spark: SparkSession, d: str) -> DataFrame:
     listings = ingest.listings_from_cards(_cards(spark, d), _runs(spark, d))
     return ingest.preview_listings(listings, read_table(spark, d, "shop_sites"))
@@ -440,16 +446,21 @@ def stream_ingest_cards(spark: SparkSession, d: str, state: str | None = None) -
         spark, f"{d.rstrip('/')}/card_rows.parquet", _runs(spark, d), state or scratch_path(spark, "stream-cards"))
 
 
+def stream_listing_files(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    """Raw listings from CSV exports as they arrive; each export counts once, malformed records are set aside."""
+    return streams.listing_files_stream(spark, f"{d.rstrip('/')}/listing_files.parquet", state or scratch_path(spark, "stream-files"))
+
+
 # ---------------------------------------------------------------- products
 
 def _linked(spark: SparkSession, d: str, listings: DataFrame) -> DataFrame:
     return products.product_link(listings, read_table(spark, d, "shop_sites"))
 
 
-def _offers(spark: SparkSession, d: str) -> DataFrame:
+def _offers(spark: SparkSession, d: str, *more: str, raw: DataFrame | None = None) -> DataFrame:
     """Cleaned listings before deduplication, each id once; stored, as several steps read them."""
-    columns = ["listing_id", "source", "scraped_at", "url", "price", *dedup.DEDUP_KEYS]
-    rows = plan.dedup_input(_raw(spark, d)).select(*columns).dropDuplicates(["listing_id"])
+    columns = ["listing_id", "source", "scraped_at", "url", "price", *dedup.DEDUP_KEYS, *more]
+    rows = plan.dedup_input(_raw(spark, d) if raw is None else raw).select(*columns).dropDuplicates(["listing_id"])
     return store(rows, scratch_path(spark, "offers"))
 
 
@@ -478,6 +489,24 @@ def cheapest_shop(spark: SparkSession, d: str) -> DataFrame:
     return products.cheapest_shop(products.without_suspects(_offers(spark, d)))
 
 
+def best_value_offers(spark: SparkSession, d: str) -> DataFrame:
+    """Offers that no comparable offer beats on price, RAM and storage together, without suspect prices."""
+    return comparison.best_value_offers(products.without_suspects(_offers(spark, d, "gpu")))
+
+
+def cross_site_matches(spark: SparkSession, d: str) -> DataFrame:
+    """The same laptop model at different shops, with both prices, without suspect prices."""
+    aliases = read_table(spark, d, "brand_aliases")
+    # The model first: it follows the brand's place in the title as long as the brand is as stored.
+    named = brands.derive_brand(brands.derive_model_name(_raw(spark, d), aliases), aliases).drop("derived")
+    return comparison.cross_site_matches(products.without_suspects(_offers(spark, d, "model_name", raw=named)))
+
+
+def fair_prices(spark: SparkSession, d: str) -> DataFrame:
+    """What each listing should cost, learned from the listings whose id is not divisible by 5."""
+    return comparison.fair_prices(_offers(spark, d, "name", "gpu"))
+
+
 def markup_health(spark: SparkSession, d: str) -> DataFrame:
     """Failed pages, empty pages and missing card fields per shop and day."""
     pages = read_table(spark, d, "shop_pages").where(F.col("source").isin(*crawl.KNOWN_SHOPS))

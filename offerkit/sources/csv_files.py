@@ -1,29 +1,24 @@
-"""Listing CSV exports: reading stored file bodies and writing the clean table.
+"""Listing CSV exports: reading stored file bodies and writing listing tables.
 
 Reading: each stored body is a whole CSV file (byte-order mark, header,
-quoted fields that may hold commas, doubled quotes and line ends). Bodies are
-split into records inside Spark tasks with the standard-library CSV reader,
-one Arrow batch at a time, and the usual missing-value tokens become NULL.
+quoted fields that may hold commas, doubled quotes and line ends). Spark
+expressions cut bodies into records and records into fields, and the usual
+missing-value tokens become NULL.
 
 Writing: every CSV line is built with Spark expressions (quoting, NULL as an
-empty field, doubles in shortest round-trip form), then written as exactly
-one UTF-8 file that starts with a byte-order mark and a header line.
+empty field, doubles in shortest round-trip form). Tasks write parts side by
+side, which then become exactly one UTF-8 file that starts with a byte-order
+mark and a header line.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerkit.session import ship_python_code
-from offerkit.sources.tables import spread_small
-
 from offerkit.session import scratch_path
+from offerkit.sources.tables import spread_small
 
 # Field values read as missing, whether quoted or not.
 NA_TOKENS = frozenset([
@@ -34,48 +29,52 @@ LISTING_COLUMNS = [
     "name", "price", "rating", "reviews_count", "screen_size", "processor", "ram", "storage", "gpu",
     "url", "image", "source", "brand", "model_name",
 ]
-_SCHEMA = pa.schema([("file_id", pa.int64()), ("line_no", pa.int64())] + [(c, pa.string()) for c in LISTING_COLUMNS])
-CSV_ROW_SCHEMA = "file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in LISTING_COLUMNS)
-
-
-def parse_body(body: str) -> tuple[list[str], Iterator[list[str]]]:
-    """Header and records of one CSV file body."""
-    if body.startswith("\ufeff"):
-        body = body[1:]
-    rows = csv.reader(io.StringIO(body, newline=""), strict=False)
-    header = next(rows, [])
-    return header, (r for r in rows if r)
-
-
-def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # one body at a time becomes a Python string
-        for fid, body in ((f.as_py(), b.as_py()) for f, b in zip(batch.column("file_id"), batch.column("body"))):
-            if body is None:
-                continue
-            header, records = parse_body(body)
-            where = {c: header.index(c) for c in LISTING_COLUMNS if c in header}
-            out = {k: [] for k in _SCHEMA.names}
-            for line_no, rec in enumerate(records, start=1):
-                out["file_id"].append(fid)
-                out["line_no"].append(line_no)
-                for c in LISTING_COLUMNS:
-                    i = where.get(c)
-                    v = rec[i] if i is not None and i < len(rec) else None
-                    out[c].append(None if v is None or v in NA_TOKENS else v)
-                if len(out["file_id"]) >= 8192:
-                    yield pa.RecordBatch.from_pydict(out, schema=_SCHEMA)
-                    out = {k: [] for k in _SCHEMA.names}
-            if out["file_id"]:
-                yield pa.RecordBatch.from_pydict(out, schema=_SCHEMA)
+# A carriage return belongs to the line end only before a line feed. Possessive
+# repeats never step back, so fields of any length take one pass.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"(?:[^"]++|"")*+(?:"|\z){_PLAIN}|(?!"){_PLAIN})'
+_RECORD = rf"(?s){_FIELD}(?:,{_FIELD})*+"
+
+
+def _fields(record: Column) -> Column:
+    """Field texts of a record, without the quotes around them."""
+    texts = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"(?s),({_FIELD})"), 1)
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
+
+    def text(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
+
+    return F.transform(texts, text)
+
+
+def read_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data record of every stored CSV body: ``keep`` columns, line_no, all fields as text, and ``malformed``.
+
+    Columns go by header name. A record with fewer fields than the header has
+    NULL in the rest; one with more is malformed. Empty lines are no records.
+    A quote that is never closed makes the rest of the file one field.
+    """
+    bare = F.regexp_replace("body", "^\ufeff", "")
+    cut = files.select(*keep, F.filter(F.regexp_extract_all(bare, F.lit(_RECORD), 0), lambda r: r != "").alias("records"))
+    # The header is read before the records part, so that none of them carries all others along.
+    cut = cut.withColumn("header", _fields(F.get("records", F.lit(0))))
+    rows = cut.select(*keep, "header", F.posexplode("records").alias("line_no", "record"))
+    rows = rows.where("line_no > 0").withColumn("fields", _fields(F.col("record")))
+
+    def value(name: str) -> Column:
+        found = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+        return F.when(~found.isin(*NA_TOKENS), found).alias(name)
+
+    malformed = (F.size("fields") > F.size("header")).alias("malformed")
+    return rows.select(*keep, F.col("line_no").cast("long").alias("line_no"), *map(value, LISTING_COLUMNS), malformed)
 
 
 def read_listings_csv(files: DataFrame, parallelism: int | None = None) -> DataFrame:
     """One row per data record of every stored CSV body, all fields as text."""
     f = files.select("file_id", "body")
     f = f.repartition(parallelism, "file_id") if parallelism else spread_small(f)
-    ship_python_code()
-    return f.mapInArrow(_read_batches, CSV_ROW_SCHEMA)
+    return read_records(f, ("file_id",)).drop("malformed")
 
 
 # ------------------------------------------------------------------ writing
@@ -112,28 +111,53 @@ def csv_line(df: DataFrame, cols: list[str]) -> Column:
     return F.concat_ws(",", *parts)
 
 
-def write_single_csv(df: DataFrame, cols: list[str], path: str) -> None:
-    """Write ``cols`` of ``df`` as one CSV file at ``path`` (BOM, header, LF ends).
+def write_single_csv(df: DataFrame, cols: list[str], path: str, order: list[str] | None = None) -> None:
+    """Write ``cols`` of ``df`` as one CSV file at a new ``path`` (BOM, header, LF ends), in the order of columns ``order``.
 
-    Lines are built in parallel; one final task writes the file, since a
-    single file has a single writer. The part file is then renamed in place.
+    Tasks write the lines side by side as parts in order, which the file
+    system then joins. Where it can't join files, one task writes them all.
     """
     spark = df.sparkSession
-    lines = df.select(F.lit(1).alias("_h"), csv_line(df, cols).alias("value"))
-    header = spark.createDataFrame([(0, "\ufeff" + ",".join(cols))], "_h int, value string")
-    out_dir = scratch_path(spark, "csv-out")
-    header.unionByName(lines).repartition(1).sortWithinPartitions("_h").select("value").write.text(out_dir)
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = src_dir.getFileSystem(conf)
-    part = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")][0]
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    parts_dir = scratch_path(spark, "csv-parts")
+    rows = df.orderBy(*order) if order else df
+    rows.select(csv_line(df, cols).alias("value")).write.text(parts_dir)
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    target, source = folder(path), folder(parts_dir)
+    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(target):
         raise FileExistsError(path)
     fs.mkdirs(target.getParent())
+    head = folder(source, "header")
+    out = fs.create(head)
+    out.write(bytearray(("\ufeff" + ",".join(cols) + "\n").encode()))
+    out.close()
+    parts = sorted((f.getPath() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-") and f.getLen()), key=lambda p: p.getName())
+    local = fs.getScheme() == "file"
+    # A local file system makes the joined file anew; others add the parts to the first one.
+    joined = [head, *parts] if local else parts
+    try:
+        if joined:
+            every = spark.sparkContext._gateway.new_array(folder, len(joined))
+            for k, part in enumerate(joined):
+                every[k] = part
+            (fs.getRawFileSystem() if local else fs).concat(target if local else head, every)
+        if not local:
+            fs.rename(head, target)
+    except Py4JJavaError as error:
+        if "UnsupportedOperationException" not in str(error.java_exception):
+            raise
+        _write_in_one_task(df, cols, fs, folder, target, order or [])
+
+
+def _write_in_one_task(df: DataFrame, cols: list[str], fs, folder, target, order: list[str]) -> None:
+    spark = df.sparkSession
+    out_dir = scratch_path(spark, "csv-out")
+    lines = df.select(F.lit(1).alias("_h"), F.struct(*order, F.lit(0)).alias("_o"), csv_line(df, cols).alias("value"))
+    nothing = F.lit(None).cast(lines.schema["_o"].dataType)
+    header = spark.range(1).select(F.lit(0).alias("_h"), nothing.alias("_o"), F.lit("\ufeff" + ",".join(cols)).alias("value"))
+    header.unionByName(lines).repartition(1).sortWithinPartitions("_h", "_o").select("value").write.text(out_dir)
+    part = [f.getPath() for f in fs.listStatus(folder(out_dir)) if f.getPath().getName().startswith("part-")][0]
     fs.rename(part, target)
-    fs.delete(src_dir, True)
 
 
 def csv_lines(df: DataFrame, cols: list[str], keep: tuple[str, ...] = ()) -> DataFrame:

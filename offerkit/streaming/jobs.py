@@ -11,6 +11,8 @@ restarts where it left off.
   hash bucket of the key, so an epoch rewrites only the buckets its rows
   touch. An epoch builds only on versions older than itself and writes new
   attempt folders, so a replayed epoch neither loses nor doubles rows.
+* CSV exports are stored by content, so a file delivered again adds nothing;
+  which of its ids counts is decided when the table is read.
 * Card ingest stores each epoch's cards by a hash bucket of the crawl and
   recomputes listings only for the crawls that epoch touched, reading only
   their buckets.
@@ -29,6 +31,7 @@ from offerkit.operators import cleaning, crawl, dedup
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
 from offerkit.functions.families import processor_family
+from offerkit.sources import csv_files
 
 OFFER_COLUMNS = ["listing_id", "source", "brand", "processor", "ram", "storage", "price"]
 
@@ -37,16 +40,18 @@ def _schema_of(spark: SparkSession, path: str):
     return spark.read.parquet(path).schema
 
 
-def _file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, schema, files_per_epoch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path``: a folder of files, or one table file.
 
     For a single file the stream watches its folder, filtered to that name.
     """
     fs, p = _fs(spark, path)
+    stream = spark.readStream.schema(schema)
+    if files_per_epoch:
+        stream = stream.option("maxFilesPerTrigger", files_per_epoch)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return (spark.readStream.schema(schema).option("pathGlobFilter", p.getName())
-                .parquet(p.getParent().toString()))
-    return spark.readStream.schema(schema).parquet(path)
+        return stream.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return stream.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -287,3 +292,48 @@ def _read_buckets(spark: SparkSession, attempts: list[str], schema, buckets: lis
     if not fs_paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*fs_paths)
+
+
+DELIVERY = "content string, file_id bigint"
+_RECORD_COLUMNS = "content string, line_no bigint, " + ", ".join(f"{c} string" for c in csv_files.LISTING_COLUMNS) + ", malformed boolean"
+
+
+def _epochs(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all complete epochs, or of those before one."""
+    paths = [path for n, path in _complete_attempts(spark, root, "epoch=").items() if before is None or n < before]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def listing_files_stream(spark: SparkSession, source: str, state_dir: str, files_per_epoch: int | None = None) -> DataFrame:
+    """The raw listing table of all CSV exports received so far.
+
+    Files with equal bodies are one export, known by its lowest file_id,
+    whatever order they arrive in. Each epoch appends its deliveries (content
+    and file_id) and the records of contents not seen before. Both are found by
+    content, so no stored row ever changes. ``quarantined_records`` has the
+    malformed records.
+    """
+    schema = _schema_of(spark, source)
+    deliveries, records = f"{state_dir}/deliveries", f"{state_dir}/records"
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        files = batch.where("body IS NOT NULL").select(F.sha2(F.col("body").cast("binary"), 256).alias("content"), "file_id", "body")
+        files.select("content", "file_id").write.parquet(f"{deliveries}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+        seen = _epochs(spark, deliveries, DELIVERY, before=epoch).select("content").distinct()
+        new = files.select("content", "file_id").join(seen, "content", "left_anti").groupBy("content").agg(F.min("file_id").alias("file_id"))
+        fresh = csv_files.read_records(files.join(new, ["content", "file_id"]), ("content",))
+        fresh.write.parquet(f"{records}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+
+    _run_stream(_file_stream(spark, source, schema, files_per_epoch), load, f"{state_dir}/checkpoint")
+    return _received_records(spark, state_dir).where("NOT malformed").drop("malformed")
+
+
+def _received_records(spark: SparkSession, state_dir: str) -> DataFrame:
+    owners = _epochs(spark, f"{state_dir}/deliveries", DELIVERY).groupBy("content").agg(F.min("file_id").alias("file_id"))
+    records = _epochs(spark, f"{state_dir}/records", _RECORD_COLUMNS)
+    return records.join(owners, "content").select("file_id", "line_no", *csv_files.LISTING_COLUMNS, "malformed")
+
+
+def quarantined_records(spark: SparkSession, state_dir: str) -> DataFrame:
+    """file_id and line_no of the received records that have more fields than their file's header, with the fields that fit."""
+    return _received_records(spark, state_dir).where("malformed").drop("malformed")
