@@ -22,6 +22,8 @@ from .store import if_small, stored
 MIN_WORDS = 6
 #: Shorter lines are only matched exactly.
 NEAR_WORDS = 10
+#: Words over which hashes are summed up at a time.
+BLOCK = 64
 #: Rows of a stored table up to which it is broadcast.
 BROADCAST_ROWS = 300_000
 #: Scripts without spaces between words, and how many of their characters count as a word.
@@ -123,16 +125,64 @@ def _halves() -> list[Column]:
     return out
 
 
-def _neighbourhood() -> Column:
-    """Keys of all lines that arise by taking the word at a place out, or by leaving room for one there."""
+def _worked_out(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns whose values later steps read but don't compute again.
 
-    def key(at: Column, after: Column) -> Column:
-        return F.xxhash64(at, _part(at - 1), _part(-after))
+    Spark copies an expression into the lambda functions that use it, where it
+    would run once for every element. It doesn't copy the output of explode.
+    """
+    one = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))).alias("_one")
+    return rows.select(*(c for c in rows.columns if c not in columns), one).select("*", "_one.*").drop("_one")
 
-    return F.concat(
-        F.transform(F.sequence(F.lit(1), F.col("n")), lambda at: key(at, F.col("n") - at)),
-        F.transform(F.sequence(F.lit(1), F.col("n") + 1), lambda at: key(at, F.col("n") - at + 1)),
-    )
+
+def _running_xor(values: Column) -> Column:
+    """XOR of the first 0, 1, 2, ... values of a short array."""
+    nothing = F.array(F.lit(0).cast("long"))
+    return F.aggregate(values, nothing, lambda done, x: F.concat(done, F.array(F.element_at(done, -1).bitwiseXOR(x))))
+
+
+def _with_running_xor(lines: DataFrame, hashes: dict[str, Column]) -> DataFrame:
+    """Add columns with the XOR of the first 0, 1, 2, ... values of long arrays.
+
+    Sums run within blocks and over the blocks, so the work grows with the
+    length.
+    """
+
+    def blocks(name: str) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(name) - 1) / BLOCK).cast("int"))
+        return F.transform(starts, lambda k: _running_xor(F.slice(name, k * BLOCK + 1, F.lit(BLOCK))))
+
+    out = _worked_out(lines, hashes)
+    out = _worked_out(out, {f"{name}_blocks": blocks(name) for name in hashes})
+    out = _worked_out(out, {f"{name}_before": _running_xor(F.transform(f"{name}_blocks", lambda block: F.element_at(block, -1))) for name in hashes})
+    within = {
+        name: F.zip_with(f"{name}_blocks", F.slice(f"{name}_before", F.lit(1), F.size(f"{name}_blocks")), lambda block, done: F.transform(
+            F.slice(block, F.lit(2), F.lit(BLOCK)), lambda x: x.bitwiseXOR(done)))
+        for name in hashes
+    }
+    out = _worked_out(out, {name: F.concat(F.array(F.lit(0).cast("long")), F.flatten(values)) for name, values in within.items()})
+    return out.drop(*(f"{name}_{step}" for name in hashes for step in ("blocks", "before")))
+
+
+def _with_neighbourhood(lines: DataFrame) -> DataFrame:
+    """Add ``keys`` of all lines that arise by taking the word at a place out, or by leaving room for one there.
+
+    A key stands for the words before a place and those after it. It is made
+    from sums over hashes of a word and its place, once as it is and once moved
+    up by one.
+    """
+    split = _worked_out(lines, {"words": F.split("value", " ")})
+    sums = _with_running_xor(split, {
+        "here": F.transform("words", lambda w, k: F.xxhash64(w, k + 1)), "moved": F.transform("words", lambda w, k: F.xxhash64(w, k)),
+    })
+
+    def key(at: Column, of: str, last: Column) -> Column:
+        after = F.element_at(of, -1).bitwiseXOR(F.get(of, last))
+        return F.xxhash64(at, F.get("here", at - 1), after)
+
+    taken_out = F.transform(F.sequence(F.lit(1), F.col("n")), lambda at: key(at, "moved", at))
+    room_left = F.transform(F.sequence(F.lit(1), F.col("n") + 1), lambda at: key(at, "here", at - 1))
+    return sums.withColumn("keys", F.concat(taken_out, room_left)).drop("words", "here", "moved")
 
 
 def _letters() -> Column:
@@ -152,7 +202,7 @@ def near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     ).select("doc_id", "line", _clean(F.element_at("all", F.col("line") + 1)).alias("value"))
     candidates = candidates.withColumn("value", _spaced(F.col("value")))
     candidates = stored(candidates.withColumn("n", _n_words(F.col("value"))), "candidate-lines")
-    keys = stored(candidates.select(F.struct("doc_id", "line").alias("at"), F.explode(_neighbourhood()).alias("key")), "line-keys")
+    keys = stored(_with_neighbourhood(candidates).select(F.struct("doc_id", "line").alias("at"), F.explode("keys").alias("key")), "line-keys")
     earliest = keys.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").select("key", "first")
     earliest = stored(earliest, "shared-keys")
     pairs = keys.join(if_small(earliest, BROADCAST_ROWS), "key").where("first < at").groupBy("at").agg(F.min("first").alias("first"))
