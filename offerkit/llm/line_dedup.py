@@ -218,15 +218,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     long = _lines(texts).withColumn("near", _has_size(F.col("value"), NEAR_WORDS)).withColumn("value", _spaced(F.col("value")))
     long = long.withColumn("n", _n_words(F.col("value"))).withColumn("halves", near)
     short = _short_lines(texts).withColumn("halves", F.lit(None).cast("array<bigint>"))
-    seen = long.select("doc_id", "line", "a", "b", "halves").unionByName(short).select("a", "b", F.struct("doc_id", "line", "halves").alias("at"))
+    # Hashes are a small part of the texts; storing them saves a second look at every line.
+    every = stored(long.select("doc_id", "line", "a", "b", "halves").unionByName(short), "line-hashes")
+    seen = every.select("a", "b", F.struct("doc_id", "line", "halves").alias("at"))
     distinct = seen.groupBy("a", "b").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct.select("a", "b", "first.*", "n"), "distinct-lines")
     near = near_repeats(texts, distinct).withColumn("near", F.lit(True))
     # Lines that occur once and have no near repeat need no further look.
     repeats = distinct.drop("halves").join(near, ["doc_id", "line"], "left").where("n > 1 OR near")
     repeats = stored(repeats.select("a", "b", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near")), "repeats")
-    every = _lines(texts).drop("value").unionByName(_short_lines(texts))
-    again = every.join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
+    again = every.drop("halves").join(if_small(repeats, BROADCAST_ROWS), ["a", "b"]).where(F.col("near") | (F.struct("doc_id", "line") > F.col("first")))
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
