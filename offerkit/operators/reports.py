@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerkit.functions.numbers import pct_1, utc_date
 from offerkit.operators.cleaning import NOT_SPECIFIED
 from offerkit.operators.dedup import norm_key
-from offerkit.operators.ordering import exact_median
 
 FILL_RATE_COLUMNS = ["price", "screen_size", "processor", "ram", "storage", "gpu", "rating", "reviews_count"]
 
@@ -159,27 +158,34 @@ def cleaning_summary(raw: DataFrame, clean: DataFrame, source: str = "source") -
     return head.unionByName(fills).unionByName(sources)
 
 
+def _price_levels(clean: DataFrame, price: str, groups: list[str]) -> DataFrame:
+    """Listings, lowest, median and highest price per group, all from one count of listings per price.
+
+    NULL prices count as listings but not in the prices.
+    """
+    counts = clean.groupBy(*groups, F.col(price).alias("_price")).agg(F.count(F.lit(1)).alias("_n"))
+    priced = F.when(F.col("_price").isNotNull(), F.col("_n")).otherwise(0)
+    every = Window.partitionBy(*(groups or [F.lit(0)]))
+    up_to = every.orderBy("_price").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"_priced": priced, "_last": F.sum(priced).over(up_to), "_all": F.sum(priced).over(every)})
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_last") >= rank) & (F.col("_last") - F.col("_priced") < rank)
+
+    middle = holds(F.floor((F.col("_all") + 1) / 2)) | holds(F.floor(F.col("_all") / 2) + 1)
+    return ranked.groupBy(*groups).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("listings"), F.min("_price").alias("min_price"),
+        F.avg(F.when(middle, F.col("_price"))).alias("median_price"), F.max("_price").alias("max_price"))
+
+
 def price_snapshot(clean: DataFrame, price: str = "price") -> DataFrame:
     """Listing count, lowest, highest and exact median price."""
-    stats = clean.agg(F.count(F.lit(1)).alias("listings"), F.min(price).alias("min_price"), F.max(price).alias("max_price"))
-    med = exact_median(clean, price, None, "median_price")
-    # both sides are one row; a union plus aggregate joins them without a join
-    left = stats.select("listings", "min_price", "max_price", F.lit(None).cast("double").alias("median_price"))
-    right = med.select(F.lit(None).cast("bigint").alias("listings"), F.lit(None).cast("double").alias("min_price"),
-                       F.lit(None).cast("double").alias("max_price"), "median_price")
-    return left.unionByName(right).agg(
-        F.max("listings").alias("listings"), F.max("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"), F.max("median_price").alias("median_price"),
-    ).select(F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"), "min_price", "max_price", "median_price")
+    return _price_levels(clean, price, []).select("listings", "min_price", "max_price", "median_price")
 
 
 def price_by_source(clean: DataFrame, price: str = "price", source: str = "source") -> DataFrame:
     """Listings, lowest, median and highest price per non-NULL source."""
-    base = clean.where(F.col(source).isNotNull())
-    stats = base.groupBy(source).agg(
-        F.count(F.lit(1)).alias("listings"), F.min(price).alias("min_price"), F.max(price).alias("max_price"))
-    med = exact_median(base, price, source, "median_price")
-    return stats.join(med, source, "left").select(source, "listings", "min_price", "median_price", "max_price")
+    return _price_levels(clean.where(F.col(source).isNotNull()), price, [source])
 
 
 def top_brands(clean: DataFrame, k: int = 6, brand: str = "brand") -> DataFrame:
