@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerkit.functions.families import gpu_family, processor_family
+from offerkit.functions.families import GPU_FAMILIES, PROCESSOR_FAMILIES, gpu_family, processor_family
 from offerkit.functions.numbers import (
     in_range,
     leading_number,
@@ -164,14 +164,25 @@ def backfill_specs(df: DataFrame, name: str = "name", flags: bool = False, count
     return df.drop(*[f"_found_{c}" for c in specs])
 
 
-def standardise_processor(df: DataFrame, col: str = "processor", detail: str = "processor_detail") -> DataFrame:
-    """Canonical processor family, the original text kept as detail."""
-    return df.withColumns({detail: F.col(col), col: processor_family(F.col(col))})
+def _with_family(
+    df: DataFrame, col: str, detail: str, label: Column, rules: list[tuple[str, str]], counts: Observation | None,
+) -> DataFrame:
+    df = df.withColumns({detail: F.col(col), col: label})
+    labels = sorted({name for _, name in rules})
+    totals = {name: F.count_if(F.col(col) == name) for name in labels}
+    return count_along(df, counts, **totals, other=F.count_if(~F.col(col).isin(labels)))
+
+
+def standardise_processor(
+    df: DataFrame, col: str = "processor", detail: str = "processor_detail", counts: Observation | None = None,
+) -> DataFrame:
+    """Canonical processor family, the original text kept as detail. Counts rows per family, and texts without one as ``other``."""
+    return _with_family(df, col, detail, processor_family(F.col(col)), PROCESSOR_FAMILIES, counts)
 
 
-def standardise_gpu(df: DataFrame, col: str = "gpu", detail: str = "gpu_detail") -> DataFrame:
-    """Canonical graphics family, the original text kept as detail."""
-    return df.withColumns({detail: F.col(col), col: gpu_family(F.col(col))})
+def standardise_gpu(df: DataFrame, col: str = "gpu", detail: str = "gpu_detail", counts: Observation | None = None) -> DataFrame:
+    """Canonical graphics family, the original text kept as detail. Counts rows per family, and texts without one as ``other``."""
+    return _with_family(df, col, detail, gpu_family(F.col(col)), GPU_FAMILIES, counts)
 
 
 def fill_not_specified(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

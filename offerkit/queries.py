@@ -253,12 +253,12 @@ def backfill_specs(spark: SparkSession, d: str, counts: Observation | None = Non
     return out.select("listing_id", "ram", "storage", "screen_size", "processor", "gpu", filled.cast("int").alias("filled"))
 
 
-def standardise_processor(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.standardise_processor(_raw(spark, d)).select("listing_id", "processor", "processor_detail")
+def standardise_processor(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
+    return cleaning.standardise_processor(_raw(spark, d), counts=counts or Observation()).select("listing_id", "processor", "processor_detail")
 
 
-def standardise_gpu(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.standardise_gpu(_raw(spark, d)).select("listing_id", "gpu", "gpu_detail")
+def standardise_gpu(spark: SparkSession, d: str, counts: Observation | None = None) -> DataFrame:
+    return cleaning.standardise_gpu(_raw(spark, d), counts=counts or Observation()).select("listing_id", "gpu", "gpu_detail")
 
 
 def fill_not_specified(spark: SparkSession, d: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from offerkit import queries as q
+from offerkit.functions import families
 from offerkit.sources.tables import read_table
 
 
@@ -44,3 +47,13 @@ def test_recovered_specs(spark, tables):
 def test_removed_duplicates(spark, tables):
     rows, counts = run(q.dedup_cheapest, spark, tables)
     assert counts == {"duplicates_removed": q.clean_price(spark, tables).count() - len(rows)}
+
+
+@pytest.mark.parametrize(("job", "column", "rules"), [
+    (q.standardise_processor, "processor", families.PROCESSOR_FAMILIES), (q.standardise_gpu, "gpu", families.GPU_FAMILIES),
+])
+def test_families(spark, tables, job, column, rules):
+    rows, counts = run(job, spark, tables)
+    labels = {label for _, label in rules}
+    want = Counter(r[column] if r[column] in labels else "other" for r in rows if r[column] is not None)
+    assert {name: n for name, n in counts.items() if n} == want and set(counts) == labels | {"other"}
