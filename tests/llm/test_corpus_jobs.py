@@ -138,15 +138,26 @@ def test_benchmark_passages(spark, docs, nothing):
                     hit |= set(range(k, k + size))
                     found |= {name} - {None}
         want[i + 1] = (len(doc), hit, sorted(found))
-    for block in (1 << 20, 20):
-        got = decontamination.find_overlaps(docs, benchmark, block).collect()
-        assert {r.doc_id: (r.n_words, {k for s in r.spans for k in range(s.first, s.last + 1)}, sorted(r["items"])) for r in got} == want
-        clean = {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, block).collect()}
-        assert clean == {i for i, (_, hit, _) in want.items() if not hit}
+    got = decontamination.find_overlaps(docs, benchmark).collect()
+    assert {r.doc_id: (r.n_words, {k for s in r.spans for k in range(s.first, s.last + 1)}, sorted(r["items"])) for r in got} == want
+    clean = {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()}
+    assert clean == {i for i, (_, hit, _) in want.items() if not hit}
     assert decontamination.contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert decontamination.contamination(nothing, benchmark).count() == 0
 
 
+def test_benchmark_passages_of_repeated_words(spark):
+    """A word repeated on both sides costs a row for each place, not for each pair of places."""
+    rows = [(1, "same " * 60_000, "a"), (1, "same " * 60_000, "b"), (None, "same " * 12, "c"), (2, "same " * 9, "d"), (None, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, items string").selectExpr("*", "1 text_hash", "2 copies")
+    benchmark = spark.createDataFrame([("x", "same " * 20_000), ("y", "Same, " * 11), ("x", "same " * 10)], "item_id string, text string")
+    got = decontamination.find_overlaps(docs, benchmark).collect()
+    want = [(1, 60_000, [(0, 59_999)], ["x", "y"])] * 2 + [(2, 9, [], []), (None, 12, [(0, 11)], ["x", "y"]), (None, 0, [], [])]
+    assert sorted(((r.doc_id, r.n_words, [tuple(s) for s in r.spans], sorted(r["items"])) for r in got), key=str) == sorted(want, key=str)
+    clean = decontamination.drop_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns and {r["items"] for r in clean.collect()} == {"d", "e"}
+
+
 def test_pieces_round_trip(docs, nothing):
     vocabulary = load_vocabulary()
     encoded = pieces.encode(docs, vocabulary).cache()
