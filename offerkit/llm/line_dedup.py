@@ -241,14 +241,18 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     character. A line under MIN_WORDS words goes if it and the lines after or
     before it, up to that length, repeat an earlier stretch of lines exactly.
     Earlier lines count even if they go themselves. Lines without a word stay, as
-    do null and empty texts and rows without an id. An id stands for one text.
+    do null and empty texts and rows without an id. An id stands for one text. A
+    column of ``docs`` that is called ``lines_removed`` gives way to the count.
     """
-    found = stored(repeated_lines(docs).toDF("_id", "_lines"), "removed-lines")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines")
+    found = stored(repeated_lines(docs), "removed-lines")
+    lines, gone = F.split(docs["text"], "\n"), found["lines"]
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     text = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
-    joined = docs.join(if_small(found, BROADCAST_ROWS), docs["doc_id"] == F.col("_id"), "left")
+    joined = docs.join(if_small(found, BROADCAST_ROWS), docs["doc_id"] == found["doc_id"], "left")
     return joined.select(
-        *(F.when(F.col("_lines").isNull(), docs["text"]).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns),
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("lines_removed"),
+        *(
+            F.when(gone.isNull(), docs["text"]).otherwise(text).alias("text") if c == "text" else docs[c]
+            for c in docs.columns if c.lower() != "lines_removed"
+        ),
+        F.coalesce(F.size(gone), F.lit(0)).alias("lines_removed"),
     )
