@@ -32,8 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    copies = stored(near_dedup.near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_copy")), "copies")
-    return docs.join(if_small(copies, 500_000), docs["doc_id"] == F.col("_copy"), "left_anti")
+    copies = stored(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "copies")
+    return docs.join(if_small(copies, 500_000), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
