@@ -65,6 +65,25 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_recall_of_pairs_near_the_threshold(spark):
+    """At least nine in ten pairs that are just similar enough are found, and no pair that falls just short."""
+    rng, rows, similar = random.Random(11), [], {}
+    for pair in range(400):
+        words = sentence(rng, rng.randrange(230, 300)).split()
+        copy = list(words)
+        for at in range(20, 200, 45):
+            copy[at + rng.randrange(30)] = "changed"
+        texts = " ".join(words), " ".join(copy)
+        a, b = map(shingles, texts)
+        similar[2 * pair] = 100 * len(a & b) >= 85 * len(a | b)
+        rows += [(2 * pair, texts[0]), (2 * pair + 1, texts[1])]
+    assert 100 < sum(similar.values()) < 300
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = {first for first in similar if got[first + 1] == first}
+    assert all(similar[first] for first in linked)
+    assert len(linked) >= 0.9 * sum(similar.values())
+
+
 def test_large_groups_are_compared_in_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODE", 3)
     monkeypatch.setattr(near_dedup, "DEPTH", 2)
