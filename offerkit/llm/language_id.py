@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .store import fold, per_batch
+from .store import fold, per_batch, stored
 from .words import slices, text_bytes
 
 STEPS, UNITS, COLUMNS = 64, 8, 2048
@@ -154,11 +154,13 @@ def _slopes(model: LanguageModel, data: np.ndarray, label: np.ndarray) -> dict[s
 def fit_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on at most ``per_language`` texts of each language, from the three folds of four that are open for training."""
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL AND text <> ''").where(fold(4) != 2)
-    sample = []
-    for (lang,) in sorted(known.select("lang").distinct().toLocalIterator()):
-        chosen = known.where(F.col("lang") == lang).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_language)
-        sample += [(r.text, lang) for r in chosen.toLocalIterator()]
-    return train(sample)
+    known = known.select("lang", "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Ids are chosen first, so that no task sorts texts; each task passes on at most per_language rows of a language.
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash")
+    ranked = known.drop("text").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = stored(ranked.groupBy("lang", "doc_id", "text_hash").agg(F.min("place").alias("place")), "language-sample")
+    found = known.join(chosen, ["lang", "doc_id", "text_hash"]).groupBy("lang", "place").agg(F.any_value("text").alias("text"))
+    return train([(r.text, r.lang) for r in sorted(found.toLocalIterator(), key=lambda r: (r.lang, r.place))])
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
