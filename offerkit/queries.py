@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerkit.functions import specs
 from offerkit.functions.families import processor_family
 from offerkit.functions.numbers import leading_number, round_half_even_2
-from offerkit.operators import brands, cleaning, comparison, crawl, dedup, products, reports
+from offerkit.operators import brands, catalog, cleaning, comparison, crawl, dedup, products, reports
 from offerkit.operators.ordering import with_global_position
 from offerkit.plans import cleaning as plan
 from offerkit.plans import ingest
@@ -494,12 +494,51 @@ def best_value_offers(spark: SparkSession, d: str) -> DataFrame:
     return comparison.best_value_offers(products.without_suspects(_offers(spark, d, "gpu")))
 
 
-def cross_site_matches(spark: SparkSession, d: str) -> DataFrame:
-    """The same laptop model at different shops, with both prices, without suspect prices."""
+def _named_offers(spark: SparkSession, d: str, *more: str) -> DataFrame:
     aliases = read_table(spark, d, "brand_aliases")
     # The model first: it follows the brand's place in the title as long as the brand is as stored.
     named = brands.derive_brand(brands.derive_model_name(_raw(spark, d), aliases), aliases).drop("derived")
-    return comparison.cross_site_matches(products.without_suspects(_offers(spark, d, "model_name", raw=named)))
+    return _offers(spark, d, "model_name", *more, raw=named)
+
+
+def cross_site_matches(spark: SparkSession, d: str) -> DataFrame:
+    """The same laptop model at different shops, with both prices, without suspect prices."""
+    return comparison.cross_site_matches(products.without_suspects(_named_offers(spark, d)))
+
+
+def price_comparison(spark: SparkSession, d: str) -> DataFrame:
+    """All shops that sell a laptop side by side, each with its cheapest listing, without suspect prices."""
+    offers = _named_offers(spark, d, "name")
+    matches = store(comparison.cross_site_matches(products.without_suspects(offers)), scratch_path(spark, "matches"))
+    return catalog.price_comparison(matches, offers)
+
+
+def product_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """The product table: one row per shop product, written and read back, without suspect prices."""
+    offers = products.without_suspects(_offers(spark, d, "name", "gpu", "screen_size"))
+    return store(catalog.product_catalog(_linked(spark, d, offers)), scratch_path(spark, "catalog"))
+
+
+def price_index(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly price level per shop over products that stay on sale, without suspect prices."""
+    return catalog.price_index(_linked(spark, d, products.without_suspects(_offers(spark, d))))
+
+
+def model_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """How buyers of all shops rate each laptop model."""
+    columns = ("listing_id", "source", "scraped_at", "url", "name", "brand", "model_name", "rating", "reviews_count")
+    rated = cleaning.fill_ratings(_raw(spark, d).select(*columns))
+    return catalog.model_ratings(_linked(spark, d, rated), read_table(spark, d, "brand_aliases"))
+
+
+def search_reach(spark: SparkSession, d: str) -> DataFrame:
+    """Products that each search brought, from stored pages and captured cards together."""
+    runs = _runs(spark, d)
+    chains = store(crawl.crawl_chains(runs), scratch_path(spark, "chains"))
+    kept = ("crawl_id", "source", "url")
+    cards = ingest.ingest_listings(read_table(spark, d, "shop_pages"), runs).select(*kept).unionByName(
+        ingest.listings_from_cards(_cards(spark, d), runs, chains).select(*kept))
+    return catalog.search_reach(_linked(spark, d, cards), runs, chains)
 
 
 def fair_prices(spark: SparkSession, d: str) -> DataFrame:
