@@ -11,7 +11,7 @@ linked; the links themselves are confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ SHINGLE, TREES, DEPTH = 5, 8, 4
 SKETCH = 64
 #: Most documents in a node, or in a block of a larger group, that one task compares with each other.
 NODE = 1500
+#: Members of a large group that are compared with all others first.
+HUBS = 8
 #: Shingles of a block of documents that are compared on their full sets.
 BLOCK_SHINGLES = 1 << 20
 #: How far a sketch may fall short of the threshold: over four standard deviations of its error.
@@ -88,32 +90,63 @@ def _children(node: Column, similarity: float) -> Column:
 
 
 def _nodes(sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, part, id): documents to compare with each other, at most two blocks of NODE to a part."""
+    """(group, id, blocks): documents to compare with each other, and how many blocks of NODE they fill."""
     every = None
     roots = F.explode(F.array(*(F.lit(tree).cast("long") for tree in range(TREES))))
     level = sets.select("id", "sketch", roots.alias("node"))
     for depth in range(1, DEPTH + 1):
         level = level.select("id", F.explode(_children(F.col("node"), similarity)).alias("node"))
         sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        level = stored(level.join(sizes, "node"), "nodes")
+        # Read back, the sizes don't tie the join to one task for each node, so Spark can split a large one.
+        level = stored(level.join(stored(sizes, "node-sizes"), "node"), "nodes")
         small = level.where(F.col("n") <= NODE) if depth < DEPTH else level
         every = small if every is None else every.unionByName(small)
         large = level.where(F.col("n") > NODE)
         if large.isEmpty():
             break
         level = large.select("id", "node").join(sets.select("id", "sketch"), "id")
-    return _in_blocks(every, "node", F.ceil(F.col("n") / NODE))
+    return every.select(F.col("node").alias("group"), "id", F.ceil(F.col("n") / NODE).alias("blocks"))
 
 
-def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Deal a group into blocks, and give every pair of blocks a part of its own, so that all of its rows meet."""
-    own = F.pmod(F.xxhash64("id", F.lit("block")), F.col("_blocks")).cast("long")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
-    return (
-        rows.withColumn("_blocks", blocks.cast("long")).withColumn("_own", own).withColumn("_other", other)
-        .withColumn("part", F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other"))
-        .drop("_blocks", "_own", "_other").withColumnRenamed(group, "group")
-    )
+def _block(blocks: str, draw: str) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(draw)), F.col(blocks))
+
+
+def _each(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
+def links_within(groups: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all members of a group (group, id, blocks) that ``compare`` can connect.
+
+    ``compare`` takes (group, part, id) and links what belongs together in each
+    part. A group of several blocks is compared block by block, each together
+    with the same few members. In a group of near copies this connects nearly
+    all. Only members outside the group's largest connected set then meet all
+    other blocks, so a text is copied as often as there are blocks of such
+    members, not as there are blocks.
+    """
+    groups = stored(groups, "groups")
+    split = groups.where("blocks > 1")
+    drawn = F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("draw"), "id"))["id"] for k in range(HUBS)))
+    hubs = split.groupBy("group", "blocks").agg(drawn.alias("ids")).select("group", "blocks", F.explode(F.array_distinct("ids")).alias("id"))
+    first = groups.select("group", _block("blocks", "block").alias("part"), "id").union(hubs.select("group", _each("blocks"), "id")).distinct()
+    links = stored(compare(first), "block-links")
+    if split.isEmpty():
+        return links
+    placed = split.join(components(links), "id", "left").select("group", "id", "blocks", F.coalesce("root", "id").alias("root"))
+    placed = stored(placed, "placed")
+    sets = placed.groupBy("group", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = sets.groupBy("group").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
+    open_groups = largest.where("n > largest.n").select(
+        "group", F.col("largest.root").alias("main"), (1 - F.col("largest.n") / F.col("n")).alias("share"))
+    left = stored(placed.join(stored(open_groups, "open-groups"), "group").withColumn("turns", F.ceil(F.col("share") * F.col("blocks"))), "left")
+    if left.isEmpty():
+        return links
+    outside = left.where("root <> main").withColumn("turn", _block("turns", "turn")).select("group", "id", "blocks", "turn", _each("blocks").alias("block"))
+    every = left.withColumn("block", _block("blocks", "block")).select("group", "id", "blocks", _each("turns").alias("turn"), "block")
+    pairs = outside.unionByName(every).select("group", (F.col("turn") * F.col("blocks") + F.col("block")).alias("part"), "id").distinct()
+    return links.union(compare(pairs))
 
 
 def _gathered(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -144,8 +177,6 @@ def spread(count: int, near: callable) -> np.ndarray:
 
 def candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Links between documents whose sketches come near the threshold, as stars within each node."""
-    nodes = _nodes(sets, similarity).select("group", "part", "id").join(sets.select("id", "sketch"), "id")
-    lists = nodes.groupBy("group", "part").agg(F.collect_list("id").alias("ids"), F.collect_list("sketch").alias("sketches")).where("size(ids) > 1")
     least = int(np.ceil(SKETCH * (similarity - MARGIN)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,16 +192,18 @@ def candidates(sets: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             yield _gathered(links(batch))
 
-    return per_batch(lists.select("ids", "sketches"), task, "a long, b long")
+    def compare(parts: DataFrame) -> DataFrame:
+        lists = parts.join(sets.select("id", "sketch"), "id").groupBy("group", "part").agg(F.collect_list("id").alias("ids"), F.collect_list("sketch").alias("sketches"))
+        return per_batch(lists.where("size(ids) > 1").select("ids", "sketches"), task, "a long, b long")
+
+    return links_within(_nodes(sets, similarity), compare)
 
 
 def confirmed(docs: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
     """Links within clusters (id, root, n_shingles) that hold on the full shingle sets, as stars."""
     sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total"))
-    parts = _in_blocks(clusters.join(sizes, "root"), "root", F.ceil(F.greatest(F.col("n") / NODE, F.col("total") / BLOCK_SHINGLES)))
-    parts = stored(parts.select("group", "part", "id"), "parts")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(if_small(parts, 200_000), "id")
-    lists = texts.groupBy("group", "part").agg(F.collect_list("id").alias("ids"), F.collect_list("text").alias("text"))
+    blocks = F.ceil(F.greatest(F.col("n") / NODE, F.col("total") / BLOCK_SHINGLES))
+    groups = clusters.join(stored(sizes, "cluster-sizes"), "root").select(F.col("root").alias("group"), "id", blocks.alias("blocks"))
     percent = round(100 * similarity)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +231,12 @@ def confirmed(docs: DataFrame, clusters: DataFrame, similarity: float) -> DataFr
         for batch in batches:
             yield _gathered(links(batch))
 
-    return per_batch(lists.select("ids", "text"), task, "a long, b long")
+    def compare(parts: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(if_small(stored(parts, "parts"), 200_000), "id")
+        lists = texts.groupBy("group", "part").agg(F.collect_list("id").alias("ids"), F.collect_list("text").alias("text"))
+        return per_batch(lists.select("ids", "text"), task, "a long, b long")
+
+    return links_within(groups, compare)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
