@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from .store import per_batch
 from .words import Words, mix, slices
 
-SLICE, LONGEST_WORD = 1 << 19, 128
+SLICE = 1 << 19
+#: Bytes of a word beyond which it is cut at places that no piece spans. This saves time and changes no draw.
+LONG_WORD = 128
 #: Weight of a piece that spells a single byte; it is used where no other piece fits.
 BYTE_WEIGHT = 1e-9
 _SPACE, _BREAK = 0x20, 0x0A
@@ -88,14 +90,25 @@ class Vocabulary:
         return at[hit], place[hit]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
-        return b"".join(self.spelled[i] for i in ids).decode()
+        return b"".join(map(self.spelled.__getitem__, ids)).decode()
 
 
-def _units(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of the stretches that pieces don't cross: words with the spaces before them, and line breaks.
+def _unspanned(words: Words, begin: np.ndarray, size: np.ndarray, vocabulary: Vocabulary, index: np.ndarray) -> np.ndarray:
+    """Places inside the given stretches that no piece spans, so that every spelling has a cut there."""
+    first = np.repeat(begin, size)
+    stop = first + np.arange(len(first)) - np.repeat(np.cumsum(size) - size, size) + 1
+    spans = np.zeros(len(words.data) + 1, np.int32)
+    for length in vocabulary.lengths:
+        if length > 1:
+            fits = stop[stop - length >= first]
+            hit, _ = vocabulary.find(words.span_hash(fits - length, fits), index)
+            spans[fits[hit] - length + 1] += 1
+            spans[fits[hit]] -= 1
+    return stop[(np.cumsum(spans)[stop] == 0)]
 
-    Stretches over LONGEST_WORD bytes are cut between characters.
-    """
+
+def _units(words: Words, vocabulary: Vocabulary, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the stretches that pieces don't cross: words with the spaces before them, and line breaks."""
     data, n = words.data, len(words.data)
     cut = np.zeros(n + 1, bool)
     space = data == _SPACE
@@ -104,18 +117,16 @@ def _units(words: Words) -> tuple[np.ndarray, np.ndarray]:
     cut[words.offsets] = True
     begin = np.flatnonzero(cut[:-1])
     size = np.diff(np.append(begin, n))
-    long = np.flatnonzero(size > LONGEST_WORD)
-    if len(long):
-        more = np.concatenate([np.arange(begin[k] + LONGEST_WORD, begin[k] + size[k], LONGEST_WORD) for k in long])
-        for _ in range(3):
-            more = more - ((data[more] & 0xC0) == 0x80)
-        begin = np.union1d(begin, more)
+    long = size > LONG_WORD
+    if long.any():
+        cut[_unspanned(words, begin[long], size[long], vocabulary, index)] = True
+        begin = np.flatnonzero(cut[:-1])
     return begin, np.append(begin[1:], n)
 
 
 def segment(words: Words, keys: np.ndarray, vocabulary: Vocabulary, seed: int, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and how many each text has."""
-    begin, end = _units(words)
+    begin, end = _units(words, vocabulary, index)
     if not len(begin):
         return np.zeros(0, np.int32), np.zeros(len(keys), np.int64)
     _, one, which = np.unique(words.span_hash(begin, end), return_index=True, return_inverse=True)
@@ -177,12 +188,15 @@ def segment(words: Words, keys: np.ndarray, vocabulary: Vocabulary, seed: int, i
     return out[at], np.diff(np.searchsorted(at, words.offsets))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", seed: int = 0, decoded: bool = False) -> DataFrame:
     """The key, piece_ids and n_pieces of every row; equal keys and texts give equal pieces.
 
     A null text has null pieces and an empty one none; both count 0. A null key
-    is taken as 0.
+    is taken as 0. With ``decoded`` each row's pieces are decoded again, and
+    ``lossless`` tells whether that gave the very text (null for a null text).
     """
+    checked = ", lossless boolean" if decoded else ""
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = vocabulary.index()
         for batch in batches:
@@ -192,9 +206,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", seed: i
                 missing = part.column("text").is_null()
                 bounds = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
                 lists = pa.ListArray.from_arrays(bounds, pa.array(ids), mask=missing) if missing.true_count else pa.ListArray.from_arrays(bounds, pa.array(ids))
-                yield pa.RecordBatch.from_arrays([part.column("key"), lists, pa.array(count.astype(np.int64))], [key, "piece_ids", "n_pieces"])
-
-    return per_batch(docs.select(F.col(key).cast("long").alias("key"), "text"), task, f"`{key}` long, piece_ids array<int>, n_pieces long")
+                columns = {key: part.column("key"), "piece_ids": lists, "n_pieces": pa.array(count.astype(np.int64))}
+                if decoded:
+                    same = [None if text is None else vocabulary.decode(own.tolist()) == text for text, own in zip(
+                        part.column("text").to_pylist(), np.split(ids, np.cumsum(count)[:-1]), strict=True)]
+                    columns["lossless"] = pa.array(same, pa.bool_())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return per_batch(docs.select(F.col(key).cast("long").alias("key"), "text"), task, f"`{key}` long, piece_ids array<int>, n_pieces long{checked}")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> DataFrame:

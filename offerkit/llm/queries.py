@@ -48,8 +48,8 @@ def load_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document as sampled subword pieces."""
-    return pieces.encode(table(spark, folder, "documents"), load_vocabulary())
+    """Each document as sampled subword pieces, and whether decoding them gives the very text."""
+    return pieces.encode(table(spark, folder, "documents"), load_vocabulary(), decoded=True)
 
 
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,6 +97,25 @@ def test_large_groups_are_compared_in_blocks(spark, docs, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_members_of_large_groups_are_linked_whatever_block_they_are_in(spark):
+    # Ids are linked if they are neighbours: a chain, which shared members alone can't connect, and groups of copies.
+    handed = []
+
+    def compare(parts):
+        handed.append(parts.count())
+        both = parts.join(parts.withColumnRenamed("id", "other"), ["group", "part"])
+        return both.where("id < other AND (other - id = 1 OR id >= 1000 AND id % 3 = other % 3)").selectExpr("id AS a", "other AS b")
+
+    def roots(groups):
+        links = near_dedup.links_within(spark.createDataFrame(groups, "group long, id long, blocks long"), compare)
+        return {r.id: r.root for r in near_dedup.components(links).collect()}
+
+    assert roots([(1, i, 5) for i in range(60)] + [(2, 100, 1), (2, 101, 1)]) == {**dict.fromkeys(range(60), 0), 100: 100, 101: 100}
+    handed.clear()
+    assert set(roots([(3, i, 20) for i in range(1002, 1602, 3)]).values()) == {1002}
+    assert len(handed) == 1 and handed[0] <= 200 + 20 * near_dedup.HUBS
+
+
 def test_repeated_lines(docs, nothing):
     seen, want = [], {}
     for i, text in enumerate(odd_texts()):
@@ -181,7 +200,8 @@ def test_pieces_round_trip(docs, nothing):
     vocabulary = load_vocabulary()
     encoded = pieces.encode(docs, vocabulary).cache()
     assert {r.doc_id: r.text for r in pieces.decode(encoded, vocabulary).collect()} == {i + 1: t for i, t in enumerate(odd_texts())}
-    again = pieces.encode(docs.repartition(7), vocabulary)
+    again = pieces.encode(docs.repartition(7), vocabulary, decoded=True)
+    assert {r.doc_id: r.lossless for r in again.collect()} == {i + 1: None if t is None else True for i, t in enumerate(odd_texts())}
     assert {r.doc_id: r.piece_ids for r in again.collect()} == {r.doc_id: r.piece_ids for r in encoded.collect()}
     assert pieces.encode(nothing, vocabulary).count() == 0
 
@@ -206,6 +226,36 @@ def test_pieces_are_drawn_in_proportion():
     assert all(abs(seen[s] / n - w / total) < 0.01 for s, w in every.items())
 
 
+def cut_chances(text: bytes, vocabulary: pieces.Vocabulary) -> np.ndarray:
+    """Exact chance that a piece begins at each byte, from the sums over all spellings before and after it."""
+    weights = {vocabulary.spelled[i]: w for i, w in zip(vocabulary.ids, vocabulary.weights, strict=True)}
+    n, longest = len(text), max(vocabulary.lengths)
+    before, after = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
+    before[0] = after[n] = 0.0
+    edges = [
+        (a, b, np.log(weights.get(text[a:b], pieces.BYTE_WEIGHT)))
+        for a in range(n) for b in range(a + 1, min(n, a + longest) + 1) if b == a + 1 or text[a:b] in weights
+    ]
+    for a, b, w in edges:
+        before[b] = np.logaddexp(before[b], before[a] + w)
+    for a, b, w in reversed(edges):
+        after[a] = np.logaddexp(after[a], after[b] + w)
+    return np.exp(before + after - before[n])[:n]
+
+
+def test_long_words_are_drawn_in_proportion():
+    vocabulary = load_vocabulary()
+    # Made-up long words without spaces.
+    for text in ("internationalization" * 20, "学习中文" * 40 + "é" * 200, "a" * 700):
+        words = pieces.Words(pa.array([text] * 600, pa.large_string()), exact_case=True)
+        ids, counts = pieces.segment(words, np.arange(600), vocabulary, 1, vocabulary.index())
+        assert all(vocabulary.decode(part) == text for part in np.split(ids, np.cumsum(counts)[:-1]))
+        sizes = np.array([len(vocabulary.spelled[i]) for i in ids])
+        share = np.bincount((np.cumsum(sizes) - sizes) % len(text.encode()), minlength=len(text.encode())) / 600
+        # Five standard deviations of a share of 600 draws.
+        assert np.abs(share - cut_chances(text.encode(), vocabulary)).max() < 0.103
+
+
 def test_long_pieces_and_runs_of_spaces_are_drawn():
     vocabulary, n = load_vocabulary(), 2000
     from offerkit.llm.words import Words
