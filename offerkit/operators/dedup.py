@@ -123,14 +123,15 @@ def offers_per_configuration(
 
 def merge_cheapest(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str] = DEDUP_KEYS, price: str = "price",
-    order: str = "listing_id", id_col: str = "listing_id",
+    order: str = "listing_id", id_col: str = "listing_id", known_as: str | None = None,
 ) -> DataFrame:
     """Upsert a batch into a stored cheapest-offer table.
 
     Per fully known key a batch row replaces the stored row when its price is
     lower, or equal with a lower order key. Unknown-key rows are inserted
     unless that id is already stored. Merging the same batch again changes
-    nothing, and the order of batches does not change the result.
+    nothing, and the order of batches does not change the result. Column
+    ``known_as``, if named, tells the rows of fully known keys from the others.
     """
     cols = stored.columns
     both = stored.unionByName(batch.select(*cols))
@@ -140,4 +141,5 @@ def merge_cheapest(
     groups.append(F.when(~known, F.col(id_col)).alias("g_copy"))
     payload = [c for c in cols if c not in (price, order)]
     best = F.min(F.struct(F.col(price).alias(price), F.col(order).alias(order), *payload)).alias("best")
-    return keyed.groupBy(*groups).agg(best).select(*[F.col(f"best.{c}").alias(c) for c in cols])
+    is_known = [F.col("g_copy").isNull().alias(known_as)] if known_as else []
+    return keyed.groupBy(*groups).agg(best).select(*[F.col(f"best.{c}").alias(c) for c in cols], *is_known)

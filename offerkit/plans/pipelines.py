@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from offerkit.functions.numbers import utc_date
 from offerkit.operators import brands, cleaning, crawl, dedup, reports
@@ -148,22 +149,30 @@ def upsert_by_day(raw: DataFrame, table_dir: str) -> DataFrame:
     """Merge each UTC day of listings, in date order, into a stored cheapest-offer table.
 
     The priced rows are stored once, partitioned by day, so each batch reads
-    only its own partition. Every merge writes a new table version; a version
-    is computed only from the previous version and its day, so re-running a
-    batch rewrites the same version and changes nothing.
+    only its own partition. Every merge writes a new table version, computed
+    only from the previous version and its day, so re-running a batch gives the
+    same version and changes nothing. A version holds the cheapest offers of all
+    known configurations so far and, apart from them, the day's rows with an
+    unknown key. Those stay where they were inserted and are never copied to
+    later versions; an id that came on several days is settled when they are read.
     """
     spark = raw.sparkSession
     cols = ["listing_id", "source", "brand", "processor", "ram", "storage", "price"]
     priced = cleaning.clean_price(raw.select(*cols, utc_date("scraped_at").alias("day")))
-    priced.write.partitionBy("day").parquet(f"{table_dir}/batches")
+    priced.hint("rebalance", "day").write.partitionBy("day").parquet(f"{table_dir}/batches")
     batches = spark.read.parquet(f"{table_dir}/batches")
     days = sorted(r["day"] for r in batches.select("day").distinct().collect())
     schema = priced.drop("day").schema
-    stored = spark.createDataFrame([], schema)
+    versions = f"{table_dir}/versions"
+    cheapest = spark.createDataFrame([], schema)
+    if not days:
+        return cheapest
+    layout = StructType([*schema, StructField("known", BooleanType())])
     for i, day in enumerate(days):
         batch = spark.read.schema(schema).parquet(f"{table_dir}/batches/day={day.isoformat()}")
-        merged = dedup.merge_cheapest(stored, batch)
-        path = f"{table_dir}/versions/v{i:05d}"
-        merged.write.parquet(path)
-        stored = spark.read.schema(schema).parquet(path)
-    return stored
+        merged = dedup.merge_cheapest(cheapest, batch, known_as="known")
+        merged.write.partitionBy("known").parquet(f"{versions}/version={i}")
+        cheapest = spark.read.schema(layout).parquet(f"{versions}/version={i}").where("known").drop("known")
+    inserted = spark.read.schema(layout).parquet(versions).where("NOT known")
+    row = F.min(F.struct("price", *[c for c in cols if c != "price"])).alias("row")
+    return cheapest.unionByName(inserted.groupBy("listing_id").agg(row).select(*[f"row.{c}" for c in cols]))

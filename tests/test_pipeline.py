@@ -6,10 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from offerkit.operators.dedup import dedup_cheapest
+from offerkit.operators.dedup import dedup_cheapest, merge_cheapest
 from offerkit.operators.cleaning import clean_price
 from offerkit.plans import cleaning as plan
-from offerkit.plans.pipelines import rejected_listings_of
+from offerkit.plans.pipelines import rejected_listings_of, upsert_by_day
 from offerkit.sources.tables import read_table
 from tests import brute
 
@@ -107,3 +107,20 @@ def test_hot_configuration(spark):
     # partial aggregation runs before the single hash exchange
     assert plan_text.count("Exchange hashpartitioning") == 1
     assert "SortAggregate" in plan_text or "HashAggregate" in plan_text
+
+
+def test_daily_merges_store_rows_with_unknown_keys_once(spark, tmp_path):
+    days, per_day = 6, 20
+    # Made-up listings: every second one lacks its RAM, and each day's first one comes again on the next day.
+    rows = [
+        (day * per_day + k - (day > 0 and k == 0) * per_day, "Noon", "HP", f"i{k % 3}", "16GB" if k % 2 else None, "1TB", str(500 - day - k), day * 86400)
+        for day in range(days) for k in range(per_day)
+    ]
+    columns = "listing_id long, source string, brand string, processor string, ram string, storage string, price string, at long"
+    raw = spark.createDataFrame(rows, columns).withColumn("scraped_at", F.timestamp_seconds("at"))
+    got = upsert_by_day(raw, str(tmp_path / "offers")).collect()
+    priced = clean_price(raw.select("listing_id", "source", "brand", "processor", "ram", "storage", "price"))
+    assert _bag(got, range(7)) == _bag(merge_cheapest(priced.limit(0), priced).collect(), range(7))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "offers" / "versions"))
+    assert stored.where("ram IS NULL").count() == days * per_day // 2
+    assert stored.where("ram IS NOT NULL").count() == 3 * days
