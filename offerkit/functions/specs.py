@@ -64,40 +64,41 @@ NAME_SCREEN = rx(
 )
 
 # Processor patterns in priority order: the first pattern that matches
-# anywhere in the name wins, whatever its position.
+# anywhere in the name wins, whatever its position. Each stands behind a part
+# that every match of it holds, see ``first_rule_match``.
 NAME_PROCESSOR_RULES = [
-    r"Apple\s+M[1-5](?:\s+(?:Pro|Max|Ultra|Air))?",
-    rf"Intel\s+Core\s+Ultra\s+[579]\s+[{W}]+",
-    r"Intel\s+Core\s+i[3579][-\s]\d{4,5}[A-Z]*",
-    r"Intel\s+Core\s+i[3579](?=[\s,\-/|])",
-    r"Intel\s+Core\s+[5-9]\s+\d{3,6}[A-Z]*",
-    r"Intel\s+Core\s+Ultra\s+\d+",
-    rf"AMD\s+Ryzen\s+(?:AI\s+)?[3579]\s+[{W}]+",
-    r"AMD\s+Ryzen\s+AI\s+MAX\+?\s*\d*",
-    rf"Ryzen\s+[3579]\s+[{W}]+",
-    rf"Intel\s+Celeron\s+[{W}]+",
-    rf"Intel\s+Pentium\s+[{W}]+",
-    rf"Snapdragon\s+X(?:\s+[{W}]+)?",
-    r"Intel\s+N\d{3,4}",
-    rf"AMD\s+A\d[-\s]\d+[{W}]*",
+    ("apple", r"Apple\s+M[1-5](?:\s+(?:Pro|Max|Ultra|Air))?"),
+    ("ultra", rf"Intel\s+Core\s+Ultra\s+[579]\s+[{W}]+"),
+    ("core", r"Intel\s+Core\s+i[3579][-\s]\d{4,5}[A-Z]*"),
+    ("core", r"Intel\s+Core\s+i[3579](?=[\s,\-/|])"),
+    ("core", r"Intel\s+Core\s+[5-9]\s+\d{3,6}[A-Z]*"),
+    ("ultra", r"Intel\s+Core\s+Ultra\s+\d+"),
+    ("ryzen", rf"AMD\s+Ryzen\s+(?:AI\s+)?[3579]\s+[{W}]+"),
+    ("ryzen", r"AMD\s+Ryzen\s+AI\s+MAX\+?\s*\d*"),
+    ("ryzen", rf"Ryzen\s+[3579]\s+[{W}]+"),
+    ("celeron", rf"Intel\s+Celeron\s+[{W}]+"),
+    ("pent", rf"Intel\s+Pentium\s+[{W}]+"),
+    ("napdragon", rf"Snapdragon\s+X(?:\s+[{W}]+)?"),
+    ("ntel", r"Intel\s+N\d{3,4}"),
+    ("amd", rf"AMD\s+A\d[-\s]\d+[{W}]*"),
 ]
 
 # Graphics patterns in priority order.
 NAME_GPU_RULES = [
-    r"NVIDIA\s+GeForce\s+RTX\s*\d{4}\s*(?:Ti|Super)?",
-    r"NVIDIA\s+GeForce\s+GTX\s*\d{4}\s*(?:Ti)?",
-    r"NVIDIA\s+GeForce\s+MX\s*\d+",
-    r"GeForce\s+RTX\s*\d{4}\s*(?:Ti|Super)?",
-    r"RTX\s*\d{4}\s*(?:Ti|Super)?",
-    r"GTX\s*\d{4}\s*(?:Ti)?",
-    r"AMD\s+Radeon\s+RX\s*\d{4}[MS]?",
-    rf"AMD\s+Radeon\s+(?:Graphics|\d+[{W}]*)",
-    r"Radeon\s+R[0-9]\s+Graphics",
-    rf"Intel\s+Arc\s+[{W}]+",
-    r"Intel\s+Iris\s+Xe\s*(?:Graphics)?",
-    r"Intel\s+Iris\s+Plus\s*(?:Graphics)?",
-    r"Intel\s+UHD\s+(?:Graphics\s*)?\d*",
-    r"Intel\s+HD\s+Graphics\s*\d*",
+    ("rtx", r"NVIDIA\s+GeForce\s+RTX\s*\d{4}\s*(?:Ti|Super)?"),
+    ("gtx", r"NVIDIA\s+GeForce\s+GTX\s*\d{4}\s*(?:Ti)?"),
+    ("geforce", r"NVIDIA\s+GeForce\s+MX\s*\d+"),
+    ("geforce", r"GeForce\s+RTX\s*\d{4}\s*(?:Ti|Super)?"),
+    ("rtx", r"RTX\s*\d{4}\s*(?:Ti|Super)?"),
+    ("gtx", r"GTX\s*\d{4}\s*(?:Ti)?"),
+    ("radeon", r"AMD\s+Radeon\s+RX\s*\d{4}[MS]?"),
+    ("radeon", rf"AMD\s+Radeon\s+(?:Graphics|\d+[{W}]*)"),
+    ("radeon", r"Radeon\s+R[0-9]\s+Graphics"),
+    ("arc", rf"Intel\s+Arc\s+[{W}]+"),
+    ("ntel", r"Intel\s+Iris\s+Xe\s*(?:Graphics)?"),
+    ("ntel", r"Intel\s+Iris\s+Plus\s*(?:Graphics)?"),
+    ("uhd", r"Intel\s+UHD\s+(?:Graphics\s*)?\d*"),
+    ("hd", r"Intel\s+HD\s+Graphics\s*\d*"),
 ]
 
 
@@ -172,9 +173,15 @@ def with_name_spec(df, name: str, spec: str, out: str):
     return staged.withColumn(out, MATCHED_SPECS[spec][1](F.col(tmp))).drop(tmp)
 
 
-def first_rule_match(name: Column, rules: list[str]) -> Column:
-    """Leftmost match of the first rule that matches, white space collapsed."""
-    picks = [first_match(name, rx(p), 0) for p in rules]
+def first_rule_match(name: Column, rules: list[tuple[str, str]]) -> Column:
+    """Leftmost match of the first rule that matches, white space collapsed.
+
+    A rule's pattern is only tried on names that hold its part. The parts have no
+    letters i and s: patterns also accept the dotted capital I and the long s for
+    them, which stay different in lower case.
+    """
+    folded = F.lower(name)
+    picks = [F.when(folded.contains(part), first_match(name, rx(p), 0)) for part, p in rules]
     return clean_ws(F.coalesce(*picks))
 
 

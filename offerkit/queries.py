@@ -168,10 +168,11 @@ def approx_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_listings_csv(spark: SparkSession, d: str) -> DataFrame:
-    """Write the clean table as one CSV file; return each data line."""
-    clean = _clean(spark, d)
-    write_clean_csv(clean, scratch_path(spark, "clean-csv") + "/clean_listings.csv")
-    return csv_files.csv_lines(clean, cleaning.FINAL_COLUMNS, keep=("listing_id",))
+    """Write the clean table as one CSV file; return each data line. The lines are stored, so the table is cleaned once."""
+    lines = csv_files.csv_lines(_clean(spark, d), cleaning.FINAL_COLUMNS, keep=("listing_id",))
+    lines = store(lines, scratch_path(spark, "csv-lines"))
+    csv_files.write_lines(lines, cleaning.FINAL_COLUMNS, scratch_path(spark, "clean-csv") + "/clean_listings.csv")
+    return lines
 
 
 # -------------------------------------------------------------- raw audits

@@ -112,15 +112,20 @@ def csv_line(df: DataFrame, cols: list[str]) -> Column:
 
 
 def write_single_csv(df: DataFrame, cols: list[str], path: str, order: list[str] | None = None) -> None:
-    """Write ``cols`` of ``df`` as one CSV file at a new ``path`` (BOM, header, LF ends), in the order of columns ``order``.
+    """Write ``cols`` of ``df`` as one CSV file at a new ``path`` (BOM, header, LF ends), in the order of columns ``order``."""
+    write_lines(df.select(*(order or []), csv_line(df, cols).alias("csv_line")), cols, path, order)
+
+
+def write_lines(lines: DataFrame, cols: list[str], path: str, order: list[str] | None = None) -> None:
+    """Write the column ``csv_line`` of ``lines`` as one CSV file with the header ``cols`` at a new ``path``.
 
     Tasks write the lines side by side as parts in order, which the file
     system then joins. Where it can't join files, one task writes them all.
     """
-    spark = df.sparkSession
+    spark = lines.sparkSession
     parts_dir = scratch_path(spark, "csv-parts")
-    rows = df.orderBy(*order) if order else df
-    rows.select(csv_line(df, cols).alias("value")).write.text(parts_dir)
+    rows = lines.orderBy(*order) if order else lines
+    rows.select(F.col("csv_line").alias("value")).write.text(parts_dir)
     folder = spark._jvm.org.apache.hadoop.fs.Path
     target, source = folder(path), folder(parts_dir)
     fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -146,13 +151,13 @@ def write_single_csv(df: DataFrame, cols: list[str], path: str, order: list[str]
     except Py4JJavaError as error:
         if "UnsupportedOperationException" not in str(error.java_exception):
             raise
-        _write_in_one_task(df, cols, fs, folder, target, order or [])
+        _write_in_one_task(lines, cols, fs, folder, target, order or [])
 
 
-def _write_in_one_task(df: DataFrame, cols: list[str], fs, folder, target, order: list[str]) -> None:
-    spark = df.sparkSession
+def _write_in_one_task(rows: DataFrame, cols: list[str], fs, folder, target, order: list[str]) -> None:
+    spark = rows.sparkSession
     out_dir = scratch_path(spark, "csv-out")
-    lines = df.select(F.lit(1).alias("_h"), F.struct(*order, F.lit(0)).alias("_o"), csv_line(df, cols).alias("value"))
+    lines = rows.select(F.lit(1).alias("_h"), F.struct(*order, F.lit(0)).alias("_o"), F.col("csv_line").alias("value"))
     nothing = F.lit(None).cast(lines.schema["_o"].dataType)
     header = spark.range(1).select(F.lit(0).alias("_h"), nothing.alias("_o"), F.lit("\ufeff" + ",".join(cols)).alias("value"))
     header.unionByName(lines).repartition(1).sortWithinPartitions("_h", "_o").select("value").write.text(out_dir)

@@ -50,3 +50,11 @@ def test_worked_cases(spark, rule):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES[rule])], "i int, t string")
     got = [r.v for r in df.select("i", rule(F.col("t")).alias("v")).orderBy("i").collect()]
     assert got == [want for _, want in CASES[rule]]
+
+
+def test_title_rules_ignore_case_of_unusual_letters(spark):
+    # Made-up names with letters that only equal plain ones when case is ignored.
+    names = [("ſnapdragon x",), ("İntel uhd 620",), ("ıNTEL n100",), ("AMD radeon r5 Graphics",), ("HP",)]
+    rows = spark.createDataFrame(names, "name string").select(specs.name_processor(F.col("name")), specs.name_gpu(F.col("name"))).collect()
+    assert [tuple(r) for r in rows] == [
+        ("ſnapdragon x", None), (None, "İntel uhd 620"), ("ıNTEL n100", None), (None, "radeon r5 Graphics"), (None, None)]
