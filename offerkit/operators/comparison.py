@@ -17,7 +17,7 @@ from offerkit.functions.numbers import leading_number
 from offerkit.functions.text import utrim
 from offerkit.operators.cleaning import NOT_SPECIFIED
 from offerkit.operators.dedup import DEDUP_KEYS, norm_key, normalise_key
-from offerkit.session import ship_python_code
+from offerkit.session import scratch_path, ship_python_code
 
 FAMILY = ("processor", "gpu")
 #: Tasks that thin out one family's offers before they meet.
@@ -116,7 +116,8 @@ def fair_prices(offers: DataFrame, held_out: Column | None = None) -> DataFrame:
     misread prices count little. Every fifth listing_id is held out by default,
     so estimates can be judged by prices they were not learned from. Missing
     specs count as a value of their own. Without any price to learn from, the
-    estimate is 1.
+    estimate is 1. Titles and specs are turned into features once and stored, as
+    learning and estimating read them several times.
     """
     held_out = F.col("listing_id") % 5 == 0 if held_out is None else held_out
     text = {c: F.coalesce(norm_key(F.col(c)), F.lit("?")) for c in PRICE_FEATURES}
@@ -127,13 +128,18 @@ def fair_prices(offers: DataFrame, held_out: Column | None = None) -> DataFrame:
     rows = rows.withColumns(pairs).withColumn("words", words).withColumn("log_price", F.log("price"))
     hashed = FeatureHasher(inputCols=[*PRICE_FEATURES, *logs, *pairs], outputCol="specs", numFeatures=1 << 12)
     title = HashingTF(inputCol="words", outputCol="title", numFeatures=1 << 12, binary=True)
-    model = LinearRegression(featuresCol="features", labelCol="log_price", predictionCol="log_estimate", loss="huber", regParam=0.001, maxIter=100)
-    learned_from = rows.where(~F.col("held_out") & (F.col("price") > 0))
+    steps = Pipeline(stages=[hashed, title, VectorAssembler(inputCols=["specs", "title"], outputCol="features")])
+    featured = steps.fit(rows).transform(rows).select("listing_id", "price", "log_price", "features", "held_out")
+    path = scratch_path(offers.sparkSession, "price-features")
+    # Apart from the others, held-out rows can't change how the rows to learn from are read.
+    featured.write.partitionBy("held_out").parquet(path)
+    stored = offers.sparkSession.read.schema(featured.schema).parquet(path)
+    learned_from = stored.where(~F.col("held_out") & (F.col("price") > 0))
     if learned_from.isEmpty():
-        return rows.select("listing_id", "price", F.lit(1.0).alias("estimate"), "held_out")
-    steps = [hashed, title, VectorAssembler(inputCols=["specs", "title"], outputCol="features"), model]
-    fitted = Pipeline(stages=steps).fit(learned_from)
+        return stored.select("listing_id", "price", F.lit(1.0).alias("estimate"), "held_out")
+    model = LinearRegression(featuresCol="features", labelCol="log_price", predictionCol="log_estimate", loss="huber", regParam=0.001, maxIter=100)
+    fitted = model.fit(learned_from)
     # Rare words can carry an estimate far away; it stays among the prices that all but a few offers have.
     low, high = learned_from.approxQuantile("price", [0.001, 0.999], 0.0005)
     estimate = F.greatest(F.round(F.least(F.greatest(F.exp("log_estimate"), F.lit(low)), F.lit(high)), 2), F.lit(0.01))
-    return fitted.transform(rows).select("listing_id", "price", estimate.alias("estimate"), "held_out")
+    return fitted.transform(stored).select("listing_id", "price", estimate.alias("estimate"), "held_out")

@@ -96,3 +96,12 @@ def test_estimates_without_anything_to_learn_from(spark):
     offers = spark.createDataFrame([(5, "Noon", None, None, None, None, None, None, None, 10.0)], OFFER)
     assert [tuple(r) for r in comparison.fair_prices(offers).collect()] == [(5, 10.0, 1.0, True)]
     assert products.suspect_prices(offers).count() == 0
+
+
+def test_estimates_read_stored_features(spark):
+    # Made-up offers whose price follows their RAM.
+    rows = [(i, "Noon", "HP", "i5", f"{4 << i % 3}GB", "1TB", "Arc", None, f"HP {i % 3}", 100.0 * (4 << i % 3)) for i in range(60)]
+    got = comparison.fair_prices(spark.createDataFrame(rows, OFFER))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" in plan and "split(" not in plan and "regexp_replace(" not in plan
+    assert sorted(r.listing_id for r in got.collect()) == list(range(60))
